@@ -112,15 +112,14 @@ def _mask_document(text):
     return json.dumps(doc, indent=2, ensure_ascii=False)
 
 
-@pandas_udf("string")
-def _mask_documents(texts: pd.Series) -> pd.Series:
+def _mask_documents_series(texts: pd.Series) -> pd.Series:
     return texts.map(_mask_document)
 
 
 def mask_activity_variables(repo_files: DataFrame) -> DataFrame:
     """Each pipeline with its nested activities' source and sink settings replaced by placeholders."""
     files = definition_files(repo_files, PIPELINE_PATH, "DataPipeline")
-    masked = files.select(*KEYS, "text", _mask_documents(F.col("text")).alias("new_text"))
+    masked = files.select(*KEYS, "text", pandas_udf(_mask_documents_series, "string")(F.col("text")).alias("new_text"))
     parsed_old = F.to_json(F.from_json(F.col("text"), "variant", STRICT_JSON))
     parsed_new = F.to_json(F.from_json(F.col("new_text"), "variant", STRICT_JSON))
     return masked.select(

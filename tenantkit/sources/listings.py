@@ -122,8 +122,7 @@ def _flatten_one(text):
     ]
 
 
-@pandas_udf(_FLAT)
-def _flatten_records(texts: pd.Series) -> pd.Series:
+def _flatten_series(texts: pd.Series) -> pd.Series:
     return texts.map(_flatten_one)
 
 
@@ -136,7 +135,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
     for clashes, so the walk runs per record in a vectorised Python helper.
     """
     return records.where(F.col("record").isNotNull()).select(
-        "listing_id", "ord", F.explode(_flatten_records(F.col("record"))).alias("leaf")
+        "listing_id", "ord", F.explode(pandas_udf(_flatten_series, _FLAT)(F.col("record"))).alias("leaf")
     ).select("listing_id", "ord", "leaf.column", "leaf.value")
 
 
