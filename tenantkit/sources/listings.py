@@ -41,26 +41,40 @@ def _page_array(body, kind):
     return F.when(is_object & F.json_array_length(arr).isNotNull(), arr)
 
 
-def ingest_catalog_listings(listing_pages: DataFrame) -> DataFrame:
-    """One row per record of every listing, numbered across its taken pages."""
+def _pages(listing_pages: DataFrame) -> DataFrame:
     pages = listing_pages.dropDuplicates(["listing_id", "page_no"]).select(
         "listing_id", "kind", "page_no", "ok", "body"
     )
     arr = _page_array(F.col("body"), F.col("kind"))
     pages = pages.withColumn("arr", F.when(F.col("ok") & F.col("body").isNotNull(), arr))
-    token = F.get_json_object(F.col("body"), "$.continuationToken")
-    valid = F.col("arr").isNotNull()
     w = Window.partitionBy("listing_id").orderBy("page_no")
-    pages = pages.withColumn("pos", F.row_number().over(w) - 1).withColumn(
+    return pages.withColumn("pos", F.row_number().over(w) - 1).withColumn(
         "n", F.coalesce(F.json_array_length("arr"), F.lit(0))
     )
-    summary = pages.groupBy("listing_id").agg(
+
+
+def listing_summary(listing_pages: DataFrame) -> DataFrame:
+    """Per listing: its first tokenless page, first failed page, first missing page and last page."""
+    return _summary(_pages(listing_pages))
+
+
+def _summary(pages: DataFrame) -> DataFrame:
+    token = F.get_json_object(F.col("body"), "$.continuationToken")
+    valid = F.col("arr").isNotNull()
+    return pages.groupBy("listing_id").agg(
         F.first("kind").alias("kind"),
         F.min(F.when(valid & token.isNull(), F.col("page_no"))).alias("last_page"),
         F.min(F.when(~valid, F.col("page_no"))).alias("bad_page"),
         F.min(F.when(F.col("page_no") != F.col("pos"), F.col("pos"))).alias("gap_page"),
         F.max("page_no").alias("max_page"),
     )
+
+
+def ingest_catalog_listings(listing_pages: DataFrame) -> DataFrame:
+    """One row per record of every listing, numbered across its taken pages."""
+    pages = _pages(listing_pages)
+    w = Window.partitionBy("listing_id").orderBy("page_no")
+    summary = _summary(pages)
     stop = F.least(
         F.coalesce(F.col("bad_page"), F.lit(1 << 30)),
         F.coalesce(F.col("gap_page"), F.col("max_page") + 1),

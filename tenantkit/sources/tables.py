@@ -84,3 +84,19 @@ def listing_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "catalog_changes").dropDuplicates(["ord"])
+
+
+def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table folder, or a single table file, read as a file stream.
+
+    A folder streams all its files; a single file streams its parent folder
+    restricted to that file name.
+    """
+    import os
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
