@@ -54,7 +54,7 @@ def select_catalog(
     df = _filter_in(df, "workspaceId", workspace_ids)
     df = _filter_in(df, "type", types)
     df = _filter_in(df, "id", item_ids)
-    return df
+    return df.dropDuplicates(["id"])
 
 
 def not_staging(name: Column) -> Column:
@@ -64,20 +64,26 @@ def not_staging(name: Column) -> Column:
 
 def exclude_staging(artifacts: DataFrame) -> DataFrame:
     """Lakehouses and warehouses whose name does not contain 'staging' in any case."""
-    return artifacts.where(F.col("type").isin(STORAGE_TYPES) & not_staging(F.col("displayName"))).select(
-        "id", "workspaceId", "type", "displayName"
+    return (
+        artifacts.where(F.col("type").isin(STORAGE_TYPES) & not_staging(F.col("displayName")))
+        .select("id", "workspaceId", "type", "displayName")
+        .dropDuplicates(["id"])
     )
 
 
 def item_config(artifacts: DataFrame) -> DataFrame:
     """Each item's configuration entry; folder_id is '' for items at the root."""
-    return artifacts.where(F.col("type") != "SQLEndpoint").select(
-        "id",
-        "workspaceId",
-        "type",
-        "displayName",
-        "description",
-        F.coalesce(F.col("folderId"), F.lit("")).alias("folder_id"),
+    return (
+        artifacts.where(F.col("type") != "SQLEndpoint")
+        .select(
+            "id",
+            "workspaceId",
+            "type",
+            "displayName",
+            "description",
+            F.coalesce(F.col("folderId"), F.lit("")).alias("folder_id"),
+        )
+        .dropDuplicates(["id"])
     )
 
 
@@ -97,7 +103,7 @@ def storage_config(artifacts: DataFrame) -> DataFrame:
             "sql_endpoint_connection_string"
         ),
         F.when(is_wh, F.col("properties.connectionString")).alias("connection_string"),
-    )
+    ).dropDuplicates(["id"])
 
 
 def exclude_default_models(artifacts: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def exclude_default_models(artifacts: DataFrame) -> DataFrame:
     lengths that storage names of its workspace have, and those substrings
     are matched to the names by equality on (workspace, text).
     """
-    models = artifacts.where(F.col("type") == "SemanticModel").select("id", "workspaceId", "displayName")
+    models = artifacts.where(F.col("type") == "SemanticModel").select("id", "workspaceId", "displayName").dropDuplicates(["id"])
     names = (
         exclude_staging(artifacts)
         .where(F.col("displayName").isNotNull())
@@ -286,7 +292,9 @@ def resolve_names(workspaces: DataFrame, artifacts: DataFrame, references: DataF
     items = artifacts
 
     ws_by_id = ws.select(F.lit("workspace").alias("kind"), F.col("id").alias("reference"), F.col("displayName").alias("id_name"))
-    item_by_id = items.select(F.lit("item").alias("kind"), F.col("id").alias("reference"), F.col("displayName").alias("id_name"))
+    item_by_id = items.select(
+        F.lit("item").alias("kind"), F.col("id").alias("reference"), F.col("displayName").alias("id_name")
+    ).dropDuplicates(["reference"])
     by_id = ws_by_id.unionByName(item_by_id)
 
     ws_by_name = ws.groupBy(F.col("displayName").alias("reference")).agg(

@@ -127,9 +127,8 @@ def render_manifests(artifacts: DataFrame, schema_url: str) -> DataFrame:
         ).alias("metadata"),
         F.struct(F.lit("2.0").alias("version"), F.lit(ZERO_ID).alias("logicalId")).alias("config"),
     )
-    return artifacts.where(F.col("type") != "SQLEndpoint").select(
-        "id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document")
-    )
+    items = artifacts.where(F.col("type") != "SQLEndpoint").select("id", "type", "displayName", "description")
+    return items.dropDuplicates(["id"]).select("id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"))
 
 
 def find_and_replace(repo_files: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:

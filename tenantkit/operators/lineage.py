@@ -36,7 +36,7 @@ def destination_lineage(repo_files: DataFrame, artifacts: DataFrame) -> DataFram
     rows = flows.unionByName(sinks)
     items = artifacts.select(
         F.col("id").alias("target_id"), F.col("workspaceId").alias("target_workspace_id"), F.col("type").alias("target_type")
-    )
+    ).dropDuplicates(["target_id"])
     joined = rows.join(items, ["target_id", "target_workspace_id"], "left")
     return joined.select(
         "source",

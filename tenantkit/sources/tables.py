@@ -1,10 +1,13 @@
 """Snapshot tables of a tenant, read from a folder of Parquet files.
 
 Every table is ``<root>/<name>.parquet``. Listings of the service overlap
-between pages, so several tables contain repeated rows; the ``distinct_*``
-readers remove them by the key that identifies a copy (``id`` for artifacts,
-``ord`` for role assignments and so on). Copies are identical rows, so any
-survivor is the same row.
+between pages, so some tables contain repeated rows; a repeat is always an
+identical copy of a row with the same key. Copies are therefore removed where
+it is cheapest: ``artifacts`` and ``catalog_changes`` are returned as stored
+and each operator drops copies after its own filters and projections, so
+filters reach the Parquet scan and only the rows an operator keeps are
+shuffled. Tables whose rows are never repeated (role assignments, shortcuts,
+repository files) are read as stored.
 """
 
 from __future__ import annotations
@@ -45,16 +48,16 @@ def folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artifacts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct catalog items; repeated listing rows share their id."""
-    return read_table(spark, root, "artifacts").dropDuplicates(["id"])
+    """Catalog items as listed; copies of an item (same id) are identical rows."""
+    return read_table(spark, root, "artifacts")
 
 
 def role_assignments(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "role_assignments").dropDuplicates(["ord"])
+    return read_table(spark, root, "role_assignments")
 
 
 def shortcuts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "shortcuts").dropDuplicates(["ord"])
+    return read_table(spark, root, "shortcuts")
 
 
 def item_definitions(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +65,7 @@ def item_definitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repo_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "repo_files").dropDuplicates(["branch", "item_path", "path"])
+    return read_table(spark, root, "repo_files")
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +86,8 @@ def listing_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "catalog_changes").dropDuplicates(["ord"])
+    """The change log as stored; a replayed change is an identical copy (same ord)."""
+    return read_table(spark, root, "catalog_changes")
 
 
 def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
