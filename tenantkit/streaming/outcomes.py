@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,14 +81,24 @@ def _merge(sessions, gap_us):
 
 
 def _chunk_sessions(pdf: pd.DataFrame, gap_us: int):
-    us = pdf["ts"].astype("int64") // 1000 if str(pdf["ts"].dtype).startswith("datetime64[ns") else pdf["ts"].astype("int64")
-    pdf = pdf.assign(event_us=us.values).sort_values("event_us", kind="stable")
-    starts = pdf["event_us"].diff().fillna(gap_us).ge(gap_us).cumsum()
+    """Sessions of one Arrow batch of an operation's events, each with its smallest checks."""
+    ts = pdf["ts"]
+    unit = 1000 if str(ts.dtype).startswith("datetime64[ns") else 1
+    us = ts.to_numpy(dtype="int64") // unit
+    seq = pdf["seq"].to_numpy(dtype="int64")
+    status = pdf["status"].to_numpy(dtype=object)
+    order = np.argsort(us, kind="stable")
+    us, seq, status = us[order], seq[order], status[order]
+    breaks = np.flatnonzero(np.diff(us) >= gap_us) + 1
     out = []
-    for _, part in pdf.groupby(starts, sort=False):
-        smallest = part.drop_duplicates("seq").nsmallest(MAX_CHECKS, "seq")
-        checks = [(int(r.seq), int(r.event_us), None if pd.isna(r.status) else r.status) for r in smallest.itertuples()]
-        out.append([int(part["event_us"].iloc[0]), int(part["event_us"].iloc[-1]), checks])
+    for lo, hi in zip(np.concatenate(([0], breaks)), np.concatenate((breaks, [len(us)]))):
+        part_seq = seq[lo:hi]
+        uniq, first = np.unique(part_seq, return_index=True)
+        picks = first[:MAX_CHECKS] + lo
+        checks = [
+            (int(seq[i]), int(us[i]), None if status[i] is None or status[i] != status[i] else status[i]) for i in picks
+        ]
+        out.append([int(us[lo]), int(us[hi - 1]), checks])
     return out
 
 
@@ -111,16 +122,21 @@ def _emit(key, sessions):
     return rows
 
 
+STEP_SCHEMA = (
+    "operation_id bigint, start_us bigint, end_us bigint, outcome string, decided_seq bigint, checks int"
+)
+
+
 def _rows_frame(rows, gap_us):
-    df = pd.DataFrame(rows, columns=["operation_id", "start", "end", "outcome", "decided_seq", "checks"])
+    """Emitted sessions as plain columns; times stay microseconds until Spark converts them."""
     return pd.DataFrame(
         {
-            "operation_id": df["operation_id"].astype("int64"),
-            "session_start": pd.to_datetime(df["start"], unit="us", utc=True),
-            "session_end": pd.to_datetime(df["end"] + gap_us, unit="us", utc=True),
-            "outcome": df["outcome"],
-            "decided_seq": df["decided_seq"].astype("Int64"),
-            "checks": df["checks"].astype("int32"),
+            "operation_id": [r[0] for r in rows],
+            "start_us": [r[1] for r in rows],
+            "end_us": [r[2] + gap_us for r in rows],
+            "outcome": [r[3] for r in rows],
+            "decided_seq": pd.array([r[4] for r in rows], dtype=object),
+            "checks": [r[5] for r in rows],
         }
     )
 
@@ -171,8 +187,16 @@ def session_outcome_stream(
     """Streaming DataFrame of session outcomes (append mode) over status event files."""
     gap_us = int(round(gap_seconds * 1_000_000))
     events = _event_stream(spark, events_dir, control_dir, max_files_per_trigger).withWatermark("ts", lateness)
-    return events.groupBy("operation_id").applyInPandasWithState(
-        _session_step(gap_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    emitted = events.groupBy("operation_id").applyInPandasWithState(
+        _session_step(gap_us), STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return emitted.select(
+        "operation_id",
+        F.timestamp_micros("start_us").alias("session_start"),
+        F.timestamp_micros("end_us").alias("session_end"),
+        "outcome",
+        "decided_seq",
+        "checks",
     )
 
 
