@@ -1,18 +1,21 @@
 """Semantic model parameters in ``definition/expressions.tmdl``: extract, mask, fill.
 
-Patterns are Java regular expressions; ``(?U)`` makes ``\\w`` and ``\\s``
-Unicode-aware, as the expressions files are Unicode text.
+A file's parameters depend only on its own text, so they are computed per
+row as an array column and masking folds over that array with ``aggregate``:
+no shuffle, no join. Patterns are Java regular expressions; ``(?U)`` makes
+``\\w`` and ``\\s`` Unicode-aware.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantkit.functions.text import quote_regex, quote_replacement
 from tenantkit.operators.templating import definition_files, first_change, fold_per_file, text_result
 
 EXPRESSIONS_PATH = "definition/expressions.tmdl"
+ITEM_TYPE = "SemanticModel"
 KEYS = ["branch", "item_path"]
 
 # Parameter definitions, in the order their hits overwrite each other.
@@ -25,20 +28,23 @@ def _is_placeholder(value: Column) -> Column:
     return value.startswith("#{") & value.endswith("}#")
 
 
-def extract_model_parameters(repo_files: DataFrame) -> DataFrame:
-    """Name and final value of every parameter of each model's expressions file."""
-    files = definition_files(repo_files, EXPRESSIONS_PATH, "SemanticModel")
-    t = F.col("text")
+def parameters_of(text: Column) -> Column:
+    """Array of (name, value) of a model expressions text, in the order names first appear.
+
+    Three passes (quoted expressions, call expressions, ``Sql.Database``
+    arguments); a later hit of a name overwrites its value; values that are
+    already placeholders are skipped.
+    """
 
     def hits(pattern: str) -> Column:
         return F.arrays_zip(
-            F.regexp_extract_all(t, F.lit(pattern), 1).alias("name"),
-            F.regexp_extract_all(t, F.lit(pattern), 2).alias("value"),
+            F.regexp_extract_all(text, F.lit(pattern), 1).alias("name"),
+            F.regexp_extract_all(text, F.lit(pattern), 2).alias("value"),
         )
 
     db = F.arrays_zip(
-        F.regexp_extract_all(t, F.lit(SQL_DATABASE), 1).alias("a"),
-        F.regexp_extract_all(t, F.lit(SQL_DATABASE), 2).alias("b"),
+        F.regexp_extract_all(text, F.lit(SQL_DATABASE), 1).alias("a"),
+        F.regexp_extract_all(text, F.lit(SQL_DATABASE), 2).alias("b"),
     )
     db_hits = F.flatten(
         F.transform(
@@ -49,21 +55,27 @@ def extract_model_parameters(repo_files: DataFrame) -> DataFrame:
             ),
         )
     )
-    all_hits = F.concat(hits(QUOTED_EXPRESSION), hits(CALL_EXPRESSION), db_hits)
-    exploded = files.select(*KEYS, F.posexplode(all_hits).alias("seq", "hit")).where(
-        ~_is_placeholder(F.col("hit.value"))
-    )
-    per_name = exploded.groupBy(*KEYS, F.col("hit.name").alias("name")).agg(
-        F.min("seq").alias("first_seq"), F.max_by("hit.value", "seq").alias("value")
+    kept = F.filter(F.concat(hits(QUOTED_EXPRESSION), hits(CALL_EXPRESSION), db_hits), lambda h: ~_is_placeholder(h["value"]))
+    names = F.array_distinct(F.transform(kept, lambda h: h["name"]))
+    return F.transform(
+        names,
+        lambda n: F.struct(
+            n.alias("name"), F.element_at(F.filter(kept, lambda h: h["name"] == n), -1)["value"].alias("value")
+        ),
     )
-    w = Window.partitionBy(*KEYS).orderBy("first_seq")
-    return per_name.select(*KEYS, F.row_number().over(w).cast("int").alias("position"), "name", "value")
 
 
-def _contexts(name: Column, find: Column) -> list[tuple[Column, Column]]:
-    """The six (pattern, replacement-prefix/suffix) contexts of a parameter, in trial order.
+def extract_model_parameters(repo_files: DataFrame) -> DataFrame:
+    """Name and final value of every parameter of each model's expressions file."""
+    files = definition_files(repo_files, EXPRESSIONS_PATH, ITEM_TYPE)
+    rows = files.select(*KEYS, F.posexplode(parameters_of(F.col("text"))).alias("pos", "p"))
+    return rows.select(*KEYS, (F.col("pos") + 1).cast("int").alias("position"), "p.name", "p.value")
+
+
+def _contexts(name: Column, find: Column) -> list[Column]:
+    """The six context patterns of a parameter, in trial order.
 
-    Each pattern has groups 1 and 2 around the literal ``find``; the match is
+    Each pattern has groups 1 and 2 around the literal ``find``; a match is
     rewritten as ``$1<new>$2``.
     """
     n = quote_regex(name)
@@ -85,16 +97,34 @@ def _rewrite(acc: Column, name: Column, find: Column, new: Column) -> Column:
     return first_change(acc, candidates)
 
 
-def mask_model_parameters(repo_files: DataFrame, parameters: DataFrame | None = None) -> DataFrame:
-    """Each model expressions file with its parameter values replaced by ``#{Name}#``."""
-    files = definition_files(repo_files, EXPRESSIONS_PATH, "SemanticModel")
-    params = extract_model_parameters(repo_files) if parameters is None else parameters
+def _token(name: Column) -> Column:
+    return F.concat(F.lit("#{"), name, F.lit("}#"))
 
-    def step(acc: Column, p: Column) -> Column:
-        return _rewrite(acc, p["name"], p["value"], F.concat(F.lit("#{"), p["name"], F.lit("}#")))
 
-    folded = fold_per_file(files, params, KEYS, "position", ["name", "value"], step)
-    return text_result(folded, KEYS)
+def mask_step(acc: Column, p: Column) -> Column:
+    """Replace one parameter's value with its placeholder in the first context that matches."""
+    return _rewrite(acc, p["name"], p["value"], _token(p["name"]))
+
+
+def fill_step(acc: Column, p: Column) -> Column:
+    """Put one parameter's value back in place of its placeholder, in the first matching context."""
+    return _rewrite(acc, p["name"], _token(p["name"]), p["value"])
+
+
+def mask_text(text: Column) -> Column:
+    """The expressions text with every extracted parameter value replaced by ``#{Name}#``."""
+    return F.aggregate(parameters_of(text), text, mask_step)
+
+
+def fill_text(text: Column, original: Column) -> Column:
+    """A masked text with the parameter values of ``original`` (an unmasked text) put back."""
+    return F.aggregate(parameters_of(original), text, fill_step)
+
+
+def mask_model_parameters(repo_files: DataFrame) -> DataFrame:
+    """Each model expressions file with its parameter values replaced by ``#{Name}#``."""
+    files = definition_files(repo_files, EXPRESSIONS_PATH, ITEM_TYPE)
+    return text_result(files.select(*KEYS, "text", mask_text(F.col("text")).alias("new_text")), KEYS)
 
 
 def fill_model_parameters(masked: DataFrame, values: DataFrame) -> DataFrame:
@@ -104,9 +134,5 @@ def fill_model_parameters(masked: DataFrame, values: DataFrame) -> DataFrame:
     (branch, item_path, position, name, value).
     """
     files = masked.select(*KEYS, F.col("content").alias("text"))
-
-    def step(acc: Column, p: Column) -> Column:
-        return _rewrite(acc, p["name"], F.concat(F.lit("#{"), p["name"], F.lit("}#")), p["value"])
-
-    folded = fold_per_file(files, values, KEYS, "position", ["name", "value"], step)
+    folded = fold_per_file(files, values, KEYS, "position", ["name", "value"], fill_step)
     return text_result(folded, KEYS)

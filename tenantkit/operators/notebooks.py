@@ -9,6 +9,7 @@ from tenantkit.functions.text import quote_regex, quote_replacement
 from tenantkit.operators.templating import definition_files, fold_per_file, item_dir_stem, text_result
 
 NOTEBOOK_PATH = "notebook-content.py"
+ITEM_TYPE = "Notebook"
 KEYS = ["branch", "item_path"]
 
 # The parameters cell: after the first marker line, up to the next cell marker or the end.
@@ -37,10 +38,9 @@ def _tag(kind: str):
     return tag
 
 
-def extract_notebook_parameters(repo_files: DataFrame) -> DataFrame:
-    """Name, value and type of every assignment in each notebook's parameters cell."""
-    files = definition_files(repo_files, NOTEBOOK_PATH, "Notebook").withColumn("block", parameters_block(F.col("text")))
-    b = F.col("block")
+def parameters_of(text: Column) -> Column:
+    """Array of (name, value, parameter_type) of a notebook's parameters cell, by form then position."""
+    b = parameters_block(text)
     per_form = []
     for pattern, kind, is_string in FORMS:
         hits = F.arrays_zip(
@@ -51,7 +51,13 @@ def extract_notebook_parameters(repo_files: DataFrame) -> DataFrame:
         if is_string:
             hits = F.filter(hits, lambda h: ~h["value"].rlike(r"\{.*\}"))
         per_form.append(hits)
-    rows = files.select(*KEYS, F.posexplode(F.concat(*per_form)).alias("pos", "p"))
+    return F.concat(*per_form)
+
+
+def extract_notebook_parameters(repo_files: DataFrame) -> DataFrame:
+    """Name, value and type of every assignment in each notebook's parameters cell."""
+    files = definition_files(repo_files, NOTEBOOK_PATH, ITEM_TYPE)
+    rows = files.select(*KEYS, F.posexplode(parameters_of(F.col("text"))).alias("pos", "p"))
     return rows.select(
         *KEYS,
         (F.col("pos") + 1).cast("int").alias("position"),
@@ -77,15 +83,13 @@ def _assignment_patterns(name: Column, value: Column, kind: Column) -> list[Colu
     return [F.when(is_string, p).otherwise(never) for p in string_forms] + [F.when(is_string, never).otherwise(bare)]
 
 
-def mask_notebook_parameters(repo_files: DataFrame, parameters: DataFrame | None = None) -> DataFrame:
-    """Each notebook with its parameter values replaced by ``N = "#{<notebook>_N}#"``."""
-    files = definition_files(repo_files, NOTEBOOK_PATH, "Notebook")
-    params = extract_notebook_parameters(repo_files) if parameters is None else parameters
-    params = params.withColumn("stem", item_dir_stem(F.col("item_path"), "Notebook"))
+def _placeholder_text(name: Column, stem: Column) -> Column:
+    return F.concat(name, F.lit(' = "#{'), stem, F.lit("_"), name, F.lit('}#"'))
 
+
+def _mask_step(stem: Column):
     def step(acc: Column, p: Column) -> Column:
-        new = F.concat(p["name"], F.lit(' = "#{'), p["stem"], F.lit("_"), p["name"], F.lit('}#"'))
-        replacement = quote_replacement(new)
+        replacement = quote_replacement(_placeholder_text(p["name"], stem))
         expr = None
         for pattern in _assignment_patterns(p["name"], p["value"], p["parameter_type"]):
             hit = F.regexp_like(acc, pattern)
@@ -93,21 +97,44 @@ def mask_notebook_parameters(repo_files: DataFrame, parameters: DataFrame | None
             expr = F.when(hit, rewritten) if expr is None else expr.when(hit, rewritten)
         return expr.otherwise(acc)
 
-    folded = fold_per_file(files, params, KEYS, "position", ["name", "value", "parameter_type", "stem"], step)
-    return text_result(folded, KEYS)
+    return step
+
+
+def _fill_step(stem: Column):
+    def step(acc: Column, p: Column) -> Column:
+        restored = F.when(
+            p["parameter_type"] == "string", F.concat(p["name"], F.lit(' = "'), p["value"], F.lit('"'))
+        ).otherwise(F.concat(p["name"], F.lit(" = "), p["value"]))
+        return F.replace(acc, _placeholder_text(p["name"], stem), restored)
+
+    return step
+
+
+def mask_text(text: Column, item_path: Column) -> Column:
+    """The notebook text with its parameter values replaced by ``N = "#{<notebook>_N}#"``."""
+    return F.aggregate(parameters_of(text), text, _mask_step(item_dir_stem(item_path, ITEM_TYPE)))
+
+
+def fill_text(text: Column, original: Column, item_path: Column) -> Column:
+    """A masked notebook with the values of ``original`` (the unmasked text) restored."""
+    return F.aggregate(parameters_of(original), text, _fill_step(item_dir_stem(item_path, ITEM_TYPE)))
+
+
+def mask_notebook_parameters(repo_files: DataFrame) -> DataFrame:
+    """Each notebook with its parameter values replaced by ``N = "#{<notebook>_N}#"``."""
+    files = definition_files(repo_files, NOTEBOOK_PATH, ITEM_TYPE)
+    return text_result(
+        files.select(*KEYS, "text", mask_text(F.col("text"), F.col("item_path")).alias("new_text")), KEYS
+    )
 
 
 def fill_notebook_parameters(masked: DataFrame, values: DataFrame) -> DataFrame:
     """Masked notebooks with values restored: strings double-quoted, numbers and booleans bare."""
     files = masked.select(*KEYS, F.col("content").alias("text"))
-    values = values.withColumn("stem", item_dir_stem(F.col("item_path"), "Notebook"))
+    values = values.withColumn("stem", item_dir_stem(F.col("item_path"), ITEM_TYPE))
 
     def step(acc: Column, p: Column) -> Column:
-        found = F.concat(p["name"], F.lit(' = "#{'), p["stem"], F.lit("_"), p["name"], F.lit('}#"'))
-        restored = F.when(
-            p["parameter_type"] == "string", F.concat(p["name"], F.lit(' = "'), p["value"], F.lit('"'))
-        ).otherwise(F.concat(p["name"], F.lit(" = "), p["value"]))
-        return F.replace(acc, found, restored)
+        return _fill_step(p["stem"])(acc, p)
 
     folded = fold_per_file(files, values, KEYS, "position", ["name", "value", "parameter_type", "stem"], step)
     return text_result(folded, KEYS)

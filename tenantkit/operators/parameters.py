@@ -8,9 +8,10 @@ other files untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantkit.functions.text import utf8_or_null
 from tenantkit.operators import dataflows, models, notebooks, pipelines
 
 FILE_KEYS = ["branch", "item_path", "path"]
@@ -67,79 +68,77 @@ def parameter_inventory(repo_files: DataFrame) -> DataFrame:
     return m.unionByName(n).unionByName(a).unionByName(d).select(*INVENTORY_COLUMNS)
 
 
-def _apply_texts(repo_files: DataFrame, texts: DataFrame) -> DataFrame:
-    """Replace the content of files that have a rewritten text; report whether content changed."""
-    joined = repo_files.join(texts, FILE_KEYS, "left")
-    new_content = F.when(F.col("new_text").isNotNull(), F.encode(F.col("new_text"), "UTF-8")).otherwise(F.col("content"))
-    return joined.select(
-        *FILE_KEYS,
-        new_content.alias("content"),
-        (new_content != F.col("content")).alias("changed"),
-    )
+def _kind_conditions() -> dict[str, Column]:
+    item = F.col("item_path")
+    path = F.col("path")
+    return {
+        "model": (path == models.EXPRESSIONS_PATH) & item.endswith("." + models.ITEM_TYPE),
+        "notebook": (path == notebooks.NOTEBOOK_PATH) & item.endswith("." + notebooks.ITEM_TYPE),
+        "pipeline": (path == pipelines.PIPELINE_PATH) & item.endswith(".DataPipeline"),
+        "dataflow": (path == dataflows.MASHUP_PATH) & item.endswith("." + dataflows.ITEM_TYPE),
+    }
 
 
-def _with_path(df: DataFrame, path: str) -> DataFrame:
-    return df.select("branch", "item_path", F.lit(path).alias("path"), F.col("content").alias("new_text"))
+def _with_new_text(files: DataFrame, new_text: Column) -> DataFrame:
+    """Content from the rewritten text where there is one; ``changed`` when the bytes differ.
 
-
-def mask_repository_parameters(repo_files: DataFrame) -> DataFrame:
-    """Every repository file, with model, notebook, pipeline and dataflow values replaced by placeholders."""
-    texts = (
-        _with_path(models.mask_model_parameters(repo_files), models.EXPRESSIONS_PATH)
-        .unionByName(_with_path(notebooks.mask_notebook_parameters(repo_files), notebooks.NOTEBOOK_PATH))
-        .unionByName(_with_path(pipelines.mask_activity_variables(repo_files), pipelines.PIPELINE_PATH))
-        .unionByName(_with_path(dataflows.mask_dataflow_variables(repo_files), dataflows.MASHUP_PATH))
+    The rewritten text is its own column, so later steps (and a second pass
+    over the output) refer to it instead of repeating its expression.
+    """
+    staged = files.select(*FILE_KEYS, "content", new_text.alias("__new_text"))
+    new_content = F.when(F.col("__new_text").isNotNull(), F.encode(F.col("__new_text"), "UTF-8")).otherwise(
+        F.col("content")
+    )
+    out = staged.select(*FILE_KEYS, "content", new_content.alias("__new_content"))
+    return out.select(
+        *FILE_KEYS,
+        F.col("__new_content").alias("content"),
+        (F.col("__new_content") != F.col("content")).alias("changed"),
     )
-    return _apply_texts(repo_files, texts)
 
 
-def _text_files(files: DataFrame, path: str, item_type: str) -> DataFrame:
-    from tenantkit.operators.templating import definition_files
+def mask_repository_parameters(repo_files: DataFrame) -> DataFrame:
+    """Every repository file, with model, notebook, pipeline and dataflow values replaced by placeholders.
 
-    return definition_files(files, path, item_type).select("branch", "item_path", F.col("text").alias("content"))
+    One pass over the files: each file's parameters come from its own text,
+    so the whole tree is masked by a single projection, without a shuffle.
+    Only pipeline documents reach the Python helper.
+    """
+    kind = _kind_conditions()
+    files = repo_files.select(*FILE_KEYS, "content", utf8_or_null(F.col("content")).alias("__text"))
+    text = F.col("__text")
+    pipeline_text = pipelines.mask_text(F.when(kind["pipeline"], text))
+    new_text = (
+        F.when(text.isNull(), F.lit(None).cast("string"))
+        .when(kind["model"], models.mask_text(text))
+        .when(kind["notebook"], notebooks.mask_text(text, F.col("item_path")))
+        .when(kind["pipeline"], pipeline_text)
+        .when(kind["dataflow"], dataflows.mask_text(text, F.col("item_path")))
+    )
+    return _with_new_text(files, new_text)
 
 
 def fill_repository_parameters(templated: DataFrame, original: DataFrame) -> DataFrame:
     """Every file of a templated tree with values from ``original``'s definitions put back.
 
     ``templated`` and ``original`` are repository file tables with the same
-    keys; values are extracted from ``original`` with the same rules masking
-    uses. Placeholders without a value stay.
+    keys; values are extracted from the original file with the same rules
+    masking uses. Only the template files of the four kinds are joined to
+    their originals. Placeholders without a value stay.
     """
-    texts = (
-        _with_path(
-            models.fill_model_parameters(
-                _text_files(templated, models.EXPRESSIONS_PATH, "SemanticModel"),
-                models.extract_model_parameters(original),
-            ),
-            models.EXPRESSIONS_PATH,
-        )
-        .unionByName(
-            _with_path(
-                notebooks.fill_notebook_parameters(
-                    _text_files(templated, notebooks.NOTEBOOK_PATH, "Notebook"),
-                    notebooks.extract_notebook_parameters(original),
-                ),
-                notebooks.NOTEBOOK_PATH,
-            )
-        )
-        .unionByName(
-            _with_path(
-                pipelines.fill_activity_variables(
-                    _text_files(templated, pipelines.PIPELINE_PATH, "DataPipeline"),
-                    pipelines.extract_activity_variables(original),
-                ),
-                pipelines.PIPELINE_PATH,
-            )
-        )
-        .unionByName(
-            _with_path(
-                dataflows.fill_dataflow_variables(
-                    _text_files(templated, dataflows.MASHUP_PATH, "Dataflow"),
-                    dataflows.extract_dataflow_variables(original),
-                ),
-                dataflows.MASHUP_PATH,
-            )
-        )
+    kind = _kind_conditions()
+    any_kind = kind["model"] | kind["notebook"] | kind["pipeline"] | kind["dataflow"]
+    originals = original.where(any_kind).select(*FILE_KEYS, utf8_or_null(F.col("content")).alias("__orig"))
+    files = templated.select(*FILE_KEYS, "content", utf8_or_null(F.col("content")).alias("__text")).join(
+        originals, FILE_KEYS, "left"
+    )
+    text = F.col("__text")
+    orig = F.col("__orig")
+    new_text = (
+        F.when(text.isNull() | orig.isNull(), F.lit(None).cast("string"))
+        .when(kind["model"], models.fill_text(text, orig))
+        .when(kind["notebook"], notebooks.fill_text(text, orig, F.col("item_path")))
+        .when(kind["pipeline"], pipelines.fill_text(text, orig))
+        .when(kind["dataflow"], dataflows.fill_text(text, orig, F.col("item_path")))
     )
-    return _apply_texts(templated, texts)
+    return _with_new_text(files, new_text)

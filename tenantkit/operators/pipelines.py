@@ -172,4 +172,55 @@ def fill_activity_variables(masked: DataFrame, values: DataFrame) -> DataFrame:
     return text_result(folded, KEYS)
 
 
+def _activities_of(text: Column) -> Column:
+    """Per nested activity of a pipeline text: (activity name, subactivity name, masked fields), in index order."""
+    doc = F.from_json(text, "variant", STRICT_JSON)
+    acts = F.coalesce(F.try_variant_get(doc, "$.properties.activities", "array<variant>"), F.array().cast("array<variant>"))
+
+    def subs(a: Column) -> Column:
+        inner = F.coalesce(
+            F.try_variant_get(a, "$.typeProperties.activities", "array<variant>"), F.array().cast("array<variant>")
+        )
+        return F.transform(
+            inner,
+            lambda s: F.struct(
+                F.try_variant_get(a, "$.name", "string").alias("activity_name"),
+                F.try_variant_get(s, "$.name", "string").alias("subactivity_name"),
+                *[_text(s, path).alias(column) for column, path in MASKED_FIELDS.items()],
+            ),
+        )
+
+    return F.flatten(F.transform(acts, subs))
+
+
+def fill_text(text: Column, original: Column) -> Column:
+    """A masked pipeline text with the values of ``original`` (the unmasked text) put back.
+
+    Placeholders are replaced literally, values escaped as JSON string
+    content; of activities sharing names the one with the greatest indexes
+    wins, so the fold runs from the last activity to the first.
+    """
+    pairs = F.flatten(
+        F.transform(
+            F.reverse(_activities_of(original)),
+            lambda r: F.array(
+                *[
+                    F.struct(
+                        F.concat(F.lit("#{"), r["activity_name"], F.lit("_"), r["subactivity_name"], F.lit(f"_{c}}}#")).alias("placeholder"),
+                        _json_string_content(r[c]).alias("escaped"),
+                    )
+                    for c in MASKED_FIELDS
+                ]
+            ),
+        )
+    )
+    pairs = F.filter(pairs, lambda p: p["placeholder"].isNotNull() & p["escaped"].isNotNull())
+    return F.aggregate(pairs, text, lambda acc, p: F.replace(acc, p["placeholder"], p["escaped"]))
+
+
+def mask_text(text: Column) -> Column:
+    """The pipeline text with its nested activities' source and sink settings replaced (Python, per document)."""
+    return pandas_udf(_mask_documents_series, "string")(text)
+
+
 ship_by_value(__name__)

@@ -178,7 +178,8 @@ def test_dataflow_variables(spark):
 
 def test_repository_mask_is_idempotent_and_fill_restores(spark):
     r = repo(spark)
-    masked = parameters.mask_repository_parameters(r)
+    # The templated tree is stored before it is masked again, as a second run would read it.
+    masked = parameters.mask_repository_parameters(r).checkpoint()
     again = parameters.mask_repository_parameters(masked.select("branch", "item_path", "path", "content"))
     assert again.where("changed").count() == 0
     changed = {(row.item_path, row.path) for row in masked.where("changed").collect()}
