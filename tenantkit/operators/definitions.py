@@ -70,7 +70,7 @@ def parts_array(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def unsafe_path(path: Column) -> Column:
     """Absolute paths and paths with a '..' segment, which would escape an output root."""
-    return path.startswith("/") | F.array_contains(F.split(path, "/", -1), "..") | path.rlike(r"^[A-Za-z]:[\\/]") | path.startswith("\\")
+    return path.startswith("/") | F.array_contains(F.split(path, "/", -1), "..")
 
 
 def unpack_definitions(items: DataFrame, definitions: DataFrame) -> DataFrame:
