@@ -40,6 +40,11 @@ def quarantine_json_documents(spark: SparkSession, root: str, output: str) -> No
     )
 
 
+def discover_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every repository item directory with its type and manifest name, unreadable manifests flagged."""
+    return deploy.discover_items(tables.repo_files(spark, root))
+
+
 def plan_deployment(spark: SparkSession, root: str) -> DataFrame:
     """Create-or-update decision for every repository item directory."""
     return deploy.plan_deployment(
@@ -104,3 +109,11 @@ def promote_stage(
 def find_and_replace(spark: SparkSession, root: str, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Every repository file after the ordered replacement rules."""
     return definitions.find_and_replace(tables.repo_files(spark, root), rules)
+
+
+def run_promote_stage(
+    spark: SparkSession, root: str, output: str, source_suffix: str = "-DEV", target_suffix: str = "-STG", item_ids=None
+) -> str:
+    """Write the target stages' next contents as a table; target items are never removed."""
+    promote_stage(spark, root, source_suffix, target_suffix, item_ids).write.mode("overwrite").parquet(output)
+    return output

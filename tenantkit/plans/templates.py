@@ -59,3 +59,13 @@ def run_mask_repository_parameters(spark: SparkSession, root: str, output: str)
     write_file_tree(masked.selectExpr("concat(branch, '/', item_path) AS item_path", "path", "content"), f"{output}/tree")
     parameters.parameter_inventory(files).write.mode("overwrite").parquet(f"{output}/parameter_inventory")
     return {"tree": f"{output}/tree", "parameter_inventory": f"{output}/parameter_inventory"}
+
+
+def run_fill_repository_parameters(spark: SparkSession, templated_root: str, root: str, output: str) -> DataFrame:
+    """Fill a stored templated tree (a repo_files table under ``templated_root``) and write it under ``output``."""
+    from tenantkit.sources.file_tree import write_file_tree
+
+    templated = tables.repo_files(spark, templated_root)
+    filled = parameters.fill_repository_parameters(templated, tables.repo_files(spark, root)).cache()
+    write_file_tree(filled.selectExpr("concat(branch, '/', item_path) AS item_path", "path", "content"), output)
+    return filled

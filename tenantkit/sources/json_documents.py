@@ -58,3 +58,18 @@ def read_json_documents(repo_files: DataFrame) -> DataFrame:
 def split_readable(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readable documents and the quarantined unreadable ones with their location."""
     return documents.where(F.col("ok")), documents.where(~F.col("ok")).select("branch", "item_path", "path")
+
+
+def json_document_files(
+    records: DataFrame, item_path: Column, path: Column, columns: list[str], pretty: bool = False
+) -> DataFrame:
+    """Records as JSON files (item_path, path, content) ready for the file-tree writer.
+
+    Nulls are written as JSON null and non-ASCII text is kept as is; with
+    ``pretty`` the documents are indented, else each is one line.
+    """
+    options = {"ignoreNullFields": "false"}
+    if pretty:
+        options["pretty"] = "true"
+    doc = F.to_json(F.struct(*[F.col(c) for c in columns]), options)
+    return records.select(item_path.alias("item_path"), path.alias("path"), F.encode(doc, "UTF-8").alias("content"))
