@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantkit.operators import definitions, deploy, exports, lineage, reports, shortcuts
 from tenantkit.sources import tables
+from tenantkit.functions.numbering import number_rows
 from tenantkit.functions.text import utf8_or_null
 from tenantkit.sources.file_tree import write_file_tree
 
@@ -140,16 +141,12 @@ def shortcut_requests_from_repository(repo_files: DataFrame, plan: DataFrame) ->
         "branch", "item_path", "item_id", "target_workspace_id",
         F.try_variant_get(F.from_json(utf8_or_null(F.col("content")), "variant"), "$", "array<variant>").alias("entries"),
     ).where(F.col("entries").isNotNull())
-    # Request numbers run across files in (branch, item_path) order: a running
-    # sum over one row per file gives each file's offset, so the ordering
-    # window sees files, not entries.
-    per_file = parsed.select("branch", "item_path", F.size("entries").alias("n"))
-    from pyspark.sql import Window
-
-    order = Window.orderBy("branch", "item_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("branch", "item_path", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("offset"))
-    entries = parsed.join(offsets, ["branch", "item_path"]).select(
-        "branch", "item_path", "item_id", "target_workspace_id", "offset", F.posexplode("entries").alias("pos", "e")
+    entries = number_rows(
+        parsed.select(
+            "branch", "item_path", "item_id", "target_workspace_id", F.posexplode("entries").alias("pos", "e")
+        ),
+        ["branch", "item_path", "pos"],
+        "request_no",
     )
     ttype = F.try_variant_get("e", "$.target.type", "string")
     vname = shortcuts.variant_name(ttype)
@@ -166,7 +163,7 @@ def shortcut_requests_from_repository(repo_files: DataFrame, plan: DataFrame) ->
         ),
     ).otherwise(fields)
     return entries.select(
-        (F.col("offset") + F.col("pos") + 1).cast("int").alias("request_no"),
+        "request_no",
         F.col("item_id").alias("lakehouseId"),
         F.try_variant_get("e", "$.path", "string").alias("path"),
         F.try_variant_get("e", "$.name", "string").alias("name"),

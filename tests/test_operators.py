@@ -383,3 +383,14 @@ def test_library_manifest(spark):
     ]
     got = changes.library_manifest(spark.createDataFrame(rows, CHANGES)).collect()[0]
     assert got.manifest == "dependencies:\n  - pip:\n      - numpy==1.26\n      - pandas==2.2\n      - numpy==2.0"
+
+
+def test_number_rows_matches_sorted_positions(spark):
+    from tenantkit.functions.numbering import number_rows
+
+    rng = random.Random(5)
+    rows = [(rng.randrange(50), f"k{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "a int, k string")
+    got = {(r.a, r.k): r.n for r in number_rows(df, ["a", "k"], "n", partitions=7).collect()}
+    expected = {key: i + 1 for i, key in enumerate(sorted(rows))}
+    assert got == expected
