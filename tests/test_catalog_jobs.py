@@ -120,3 +120,29 @@ def test_tenant_config_document(spark):
     assert doc["workspace_roles"][1]["user_principal_name"] == "u@x"
     assert doc["workspace_roles"][2]["user_type"] is None
     assert doc["items"] == {"Notebook": {"Load": {"id": "i2", "description": "Größe", "folder_id": "f"}}}
+
+
+def test_assign_domains_later_requests_win(spark):
+    from tenantkit.operators import changes
+
+    ws = spark.createDataFrame(
+        [("w1", "A", None, "c1", None, "d0", 1), ("w2", "B", None, "c2", None, None, 2), ("w3", "C", None, "c1", None, "dx", 3)], WS
+    )
+    roles = spark.createDataFrame(
+        [("p1", "Admin", ("p1", "Group", None, None, None, None), "Workspace", "w2", 1),
+         ("p1", "admin", ("p1", "Group", None, None, None, None), "Workspace", "w3", 2)],
+        "id string, role string, principal struct<id:string, type:string, displayName:string, "
+        "userDetails:struct<userPrincipalName:string>, groupDetails:struct<groupType:string, email:string>, "
+        "servicePrincipalDetails:struct<aadAppId:string>>, scope string, scopeId string, ord long",
+    )
+    requests = spark.createDataFrame(
+        [(1, "dc", "capacities", "c1"), (2, None, "workspaces", "w1"), (3, "dp", "principals", "p1")],
+        "request_no int, domain_id string, selector string, key string",
+    )
+    got = {r.workspace_id: (r.domainId, r.changed) for r in changes.assign_domains(ws, roles, requests).collect()}
+    assert got == {"w1": (None, True), "w2": ("dp", True), "w3": ("dc", True)}
+    as_arrays = spark.createDataFrame(
+        [(1, "dx", "workspaces", ["w3"])], "request_no int, domain_id string, selector string, ids array<string>"
+    )
+    got = {r.workspace_id: (r.domainId, r.changed) for r in changes.assign_domains(ws, roles, as_arrays).collect()}
+    assert got == {"w1": ("d0", False), "w2": (None, False), "w3": ("dx", False)}
