@@ -253,9 +253,10 @@ def run_operation_outcomes_stream(
 
     run_once()
     if end_of_input:
-        for n in (1, 2):
-            _write_end_marker(control_dir, n)
-            run_once()
+        # The input is complete: a marker after the data moves the watermark
+        # past every open session, and the batch that follows emits them.
+        _write_end_marker(control_dir, 1)
+        run_once()
     return spark.read.schema(OUTPUT_SCHEMA).parquet(output)
 
 
