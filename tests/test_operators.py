@@ -8,7 +8,6 @@ import random
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tenantkit.operators import changes, definitions, hierarchy, operations, reports, shortcuts
 from tenantkit.sources import file_tree, json_documents, listings
