@@ -393,3 +393,21 @@ def test_number_rows_matches_sorted_positions(spark):
     got = {(r.a, r.k): r.n for r in number_rows(df, ["a", "k"], "n", partitions=7).collect()}
     expected = {key: i + 1 for i, key in enumerate(sorted(rows))}
     assert got == expected
+
+
+def test_glob_translation_matches_fnmatch(spark):
+    import fnmatch
+
+    from tenantkit.functions.paths import glob_to_regex
+
+    rng = random.Random(13)
+    alphabet = ["a", "b", ".", "/", "*", "?", "[", "]", "!", "-", "\\", "$", "^"]
+    pairs = []
+    for _ in range(400):
+        pattern = "".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 7)))
+        path = "".join(rng.choice(["a", "b", ".", "/", "[", "]", "\\", "$", "-", "\n"]) for _ in range(rng.randrange(0, 7)))
+        pairs.append((pattern, path, glob_to_regex(pattern)))
+    df = spark.createDataFrame(pairs, "pattern string, path string, regex string")
+    got = {(r.pattern, r.path): r.m for r in df.selectExpr("pattern", "path", "regexp_like(path, regex) AS m").collect()}
+    for pattern, path, _ in pairs:
+        assert got[(pattern, path)] == fnmatch.fnmatchcase(path, pattern), (pattern, path)
