@@ -38,3 +38,20 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str, partiti
     return numbered.withColumn(name, (F.col("__offset") + F.col("__local") + 1).cast("int")).drop(
         "__mid", "__part", "__local", "__offset"
     )
+
+
+def rank_within_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, partitions: int | None = None
+) -> DataFrame:
+    """``df`` with ``name`` = 1-based position of each row within its ``keys`` group, by ``order``.
+
+    Unlike ``row_number`` over a window, no group is sorted in one task: rows
+    are numbered over the global order (keys, then ``order``), which range
+    partitioning spreads over many tasks even when one group holds most rows,
+    and each group's first number, a map-side ``min``, is subtracted.
+    """
+    global_order = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    numbered = number_rows(df, global_order, "__n", partitions)
+    firsts = numbered.groupBy(*keys).agg(F.min("__n").alias("__first"))
+    joined = numbered.join(firsts, [numbered[k].eqNullSafe(firsts[k]) for k in keys]).drop(*[firsts[k] for k in keys])
+    return joined.withColumn(name, (F.col("__n") - F.col("__first") + 1).cast("int")).drop("__n", "__first")

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantkit.functions.encoding import from_base64, is_base64, to_base64
+from tenantkit.functions.numbering import rank_within_groups
 from tenantkit.functions.paths import matches_any_glob
 
 # Files the service keeps per user or as caches, never uploaded by default.
@@ -46,14 +47,16 @@ def pack_definitions(
     exclude_patterns: Sequence[str] = DEFAULT_EXCLUDE_PATTERNS,
 ) -> DataFrame:
     """Upload parts of every repository item, one row per kept file, in path order."""
-    files = kept_files(repo_files, exclude_paths, exclude_patterns)
-    w = Window.partitionBy("branch", "item_path").orderBy("path")
-    return files.select(
+    files = kept_files(repo_files, exclude_paths, exclude_patterns).select(
+        "branch", "item_path", "path", to_base64(F.col("content")).alias("payload")
+    )
+    ranked = rank_within_groups(files, ["branch", "item_path"], [F.col("path").asc()], "part_no")
+    return ranked.select(
         "branch",
         "item_path",
-        (F.row_number().over(w) - 1).cast("int").alias("part_index"),
+        (F.col("part_no") - 1).cast("int").alias("part_index"),
         "path",
-        to_base64(F.col("content")).alias("payload"),
+        "payload",
         F.lit("InlineBase64").alias("payloadType"),
     )
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantkit.functions.numbering import rank_within_groups
+
 
 def model_tables(model_metadata: DataFrame) -> DataFrame:
     return model_metadata.where(F.col("rowset") == "TABLES").select("model_id", "ID", "Name")
@@ -26,16 +28,16 @@ def _with_table_name(parts: DataFrame, tables: DataFrame, name: str) -> DataFram
 def enrich_partitions(model_metadata: DataFrame) -> DataFrame:
     """Every partition with its table name, numbered per model in the fixed metadata order."""
     parts = _with_table_name(model_partitions(model_metadata), model_tables(model_metadata), "TableName")
-    w = Window.partitionBy("model_id").orderBy(
+    order = [
         F.col("TableName").asc_nulls_last(),
         F.col("Name").asc_nulls_last(),
         F.col("RefreshedTime").desc_nulls_last(),
         F.col("ModifiedTime").desc_nulls_last(),
         F.col("ID").asc(),
-    )
-    return parts.select(
+    ]
+    return rank_within_groups(parts, ["model_id"], order, "position").select(
         "model_id",
-        F.row_number().over(w).cast("int").alias("position"),
+        "position",
         "ID",
         "TableID",
         "TableName",

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantkit.functions.numbering import rank_within_groups
+
 MAX_CHECKS = 11
 
 SUCCEEDED = ["Succeeded"]
@@ -104,18 +106,18 @@ def session_outcomes(status_events: DataFrame, gap_seconds: float = 1800) -> Dat
 
 
 def latest_refreshes(run_history: DataFrame, top: int | None = None) -> DataFrame:
-    """Runs of every item ranked newest first (null start last, ties by id), optionally cut at ``top``."""
-    w = Window.partitionBy("itemId").orderBy(F.col("startTime").desc_nulls_last(), F.col("id").asc())
-    ranked = run_history.select(
-        "itemId",
-        F.row_number().over(w).cast("int").alias("rank"),
-        "id",
-        "kind",
-        "refreshType",
-        "startTime",
-        "endTime",
-        "status",
-    )
+    """Runs of every item ranked newest first (null start last, ties by id), optionally cut at ``top``.
+
+    With ``top`` the ranking is a window whose filter Spark applies as a group
+    limit before the shuffle. Without it every run is ranked; items with most
+    of the runs are common, so the ranking avoids sorting one item in one
+    task (see :func:`tenantkit.functions.numbering.rank_within_groups`).
+    """
+    columns = ["itemId", "rank", "id", "kind", "refreshType", "startTime", "endTime", "status"]
+    order = [F.col("startTime").desc_nulls_last(), F.col("id").asc()]
     if top is not None and top >= 1:
-        ranked = ranked.where(F.col("rank") <= top)
-    return ranked
+        w = Window.partitionBy("itemId").orderBy(*order)
+        ranked = run_history.withColumn("rank", F.row_number().over(w).cast("int"))
+        return ranked.where(F.col("rank") <= top).select(*columns)
+    runs = run_history.select("itemId", "id", "kind", "refreshType", "startTime", "endTime", "status")
+    return rank_within_groups(runs, ["itemId"], order, "rank").select(*columns)

@@ -411,3 +411,19 @@ def test_glob_translation_matches_fnmatch(spark):
     got = {(r.pattern, r.path): r.m for r in df.selectExpr("pattern", "path", "regexp_like(path, regex) AS m").collect()}
     for pattern, path, _ in pairs:
         assert got[(pattern, path)] == fnmatch.fnmatchcase(path, pattern), (pattern, path)
+
+
+def test_rank_within_groups_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tenantkit.functions.numbering import rank_within_groups
+
+    rng = random.Random(17)
+    # One hot key holds most rows; null keys and null order values are included.
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.choice([None, 1, 2, 3, 4]), f"r{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, t int, id string")
+    order = [F.col("t").desc_nulls_last(), F.col("id").asc()]
+    got = {r.id: r.rank for r in rank_within_groups(df, ["k"], order, "rank", partitions=5).collect()}
+    want = {r.id: r.rank for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
+    assert got == want
