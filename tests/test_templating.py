@@ -198,3 +198,36 @@ def test_parameter_inventory_kinds(spark):
     assert kinds == {"model": 4, "notebook": 4, "activity": 4, "dataflow": 2}
     names = {r.name for r in inv.where("kind = 'dataflow'").collect()}
     assert names == {"Orders_workspaceId", "Orders_lakehouseId"}
+
+
+def test_notebook_round_trip_on_random_cells(spark):
+    import random
+
+    rng = random.Random(23)
+    rows, expected = [], {}
+    for i in range(40):
+        names = rng.sample(["alpha", "beta", "gamma", "delta_1", "eps", "zeta"], rng.randrange(1, 5))
+        lines, normal = [], []
+        for n in names:
+            kind = rng.choice(["dq", "sq", "fdq", "num", "bool"])
+            if kind == "num":
+                v = rng.choice(["0", "7", "3.25", "10"])
+                line = norm = f"{n} = {v}"
+            elif kind == "bool":
+                line = norm = f"{n} = {rng.choice(['True', 'False'])}"
+            else:
+                v = rng.choice(["x", "a b", "", "p-1", "ü"])
+                line = {"dq": f'{n} = "{v}"', "sq": f"{n} = '{v}'", "fdq": f'{n} = f"{v}"'}[kind]
+                norm = f'{n} = "{v}"'
+            lines.append(line)
+            normal.append(norm)
+        text = "# PARAMETERS CELL ********************\n\n" + "\n".join(lines) + "\n\n# CELL ********************\nprint(1)\n"
+        path = f"p/N{i}.Notebook"
+        rows.append(("main", path, "notebook-content.py", text))
+        expected[path] = "# PARAMETERS CELL ********************\n\n" + "\n".join(normal) + "\n\n# CELL ********************\nprint(1)\n"
+    r = files(spark, rows)
+    masked = notebooks.mask_notebook_parameters(r)
+    assert masked.where("not changed").count() == 0
+    filled = notebooks.fill_notebook_parameters(masked, notebooks.extract_notebook_parameters(r))
+    got = {x.item_path: x.content for x in filled.collect()}
+    assert got == expected
