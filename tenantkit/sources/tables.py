@@ -96,11 +96,12 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     A folder streams all its files; a single file streams its parent folder
     restricted to that file name.
     """
-    import os
-
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)

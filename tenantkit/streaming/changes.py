@@ -11,25 +11,23 @@ initial catalog merged with the newest aggregate of every entity.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantkit.operators import changes as ops
-from tenantkit.sources import tables
+from tenantkit.sources import storage, tables
 
 
 def _upsert(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(storage.join(output, f"batch_id={batch_id}"))
 
     return write
 
 
 def current_snapshot(spark: SparkSession, initial: DataFrame, updates_dir: str) -> DataFrame:
     """The snapshot: ``initial`` with every entity's newest change aggregate applied."""
-    if not os.path.exists(updates_dir):
+    if not storage.has_data_files(spark, updates_dir):
         return initial.select(*ops.SNAPSHOT_COLUMNS, F.lit(None).cast("bigint").alias("last_ord"))
     updates = spark.read.parquet(updates_dir)
     merged = ops.merge_change_aggregates(updates.drop("batch_id"))
@@ -51,12 +49,12 @@ def run_catalog_changes_stream(
     source = changes_dir or tables.table_path(root, "catalog_changes")
     schema = spark.read.parquet(source).schema
     stream = tables.read_table_stream(spark, source, schema, max_files_per_trigger)
-    updates_dir = os.path.join(work_dir, "changes")
+    updates_dir = storage.join(work_dir, "changes")
     q = (
         ops.change_aggregates(stream)
         .writeStream.outputMode("update")
         .foreachBatch(_upsert(updates_dir))
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+        .option("checkpointLocation", storage.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )

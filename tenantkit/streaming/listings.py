@@ -11,12 +11,10 @@ emitted as incomplete, exactly as the batch ingestion cuts them.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantkit.sources import listings, tables
+from tenantkit.sources import listings, storage, tables
 
 PAGE_SCHEMA = "listing_id string, kind string, page_no int, ok boolean, body string"
 RECORD_COLUMNS = ["listing_id", "kind", "ord", "record", "complete"]
@@ -31,7 +29,7 @@ def decided_listings(pages: DataFrame) -> DataFrame:
 
 
 def _emitted_before(spark: SparkSession, records_dir: str, batch_id: int) -> DataFrame:
-    if not os.path.exists(records_dir):
+    if not storage.has_data_files(spark, records_dir):
         return spark.createDataFrame([], "listing_id string")
     done = spark.read.parquet(records_dir)
     return done.where(F.col("batch_id") < batch_id).select("listing_id").distinct()
@@ -40,14 +38,14 @@ def _emitted_before(spark: SparkSession, records_dir: str, batch_id: int) -> Dat
 def _process(pages_dir: str, records_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(pages_dir, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(storage.join(pages_dir, f"batch_id={batch_id}"))
         seen = spark.read.parquet(pages_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
         touched = batch.select("listing_id").distinct()
         pages = seen.join(touched, "listing_id", "left_semi")
         ready = decided_listings(pages).join(_emitted_before(spark, records_dir, batch_id), "listing_id", "left_anti")
         records = listings.ingest_catalog_listings(pages.join(ready, "listing_id", "left_semi"))
         if not records.isEmpty():
-            records.write.mode("overwrite").partitionBy("kind").parquet(os.path.join(records_dir, f"batch_id={batch_id}"))
+            records.write.mode("overwrite").partitionBy("kind").parquet(storage.join(records_dir, f"batch_id={batch_id}"))
 
     return handle
 
@@ -68,18 +66,18 @@ def run_listings_stream(
     listings still open are emitted as incomplete.
     """
     source = pages_path or tables.table_path(root, "listing_pages")
-    pages_dir = os.path.join(work_dir, "pages")
-    records_dir = os.path.join(work_dir, "records")
-    final_dir = os.path.join(work_dir, "records_at_end")
+    pages_dir = storage.join(work_dir, "pages")
+    records_dir = storage.join(work_dir, "records")
+    final_dir = storage.join(work_dir, "records_at_end")
     stream = tables.read_table_stream(spark, source, PAGE_SCHEMA, max_files_per_trigger)
     q = (
         stream.writeStream.foreachBatch(_process(pages_dir, records_dir))
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+        .option("checkpointLocation", storage.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    if end_of_input and os.path.exists(pages_dir):
+    if end_of_input and storage.has_data_files(spark, pages_dir):
         seen = spark.read.parquet(pages_dir).drop("batch_id")
         emitted = _emitted_before(spark, records_dir, 1 << 62)
         rest = listings.ingest_catalog_listings(seen.join(emitted, "listing_id", "left_anti"))
@@ -92,8 +90,8 @@ def read_records(spark: SparkSession, work_dir: str) -> DataFrame:
     """All records emitted so far by the stream under ``work_dir``."""
     parts = []
     for d in ("records", "records_at_end"):
-        path = os.path.join(work_dir, d)
-        if os.path.exists(path):
+        path = storage.join(work_dir, d)
+        if storage.has_data_files(spark, path):
             parts.append(spark.read.parquet(path).select(*RECORD_COLUMNS))
     if not parts:
         return spark.createDataFrame([], "listing_id string, kind string, ord bigint, record string, complete boolean")

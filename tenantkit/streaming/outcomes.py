@@ -17,7 +17,6 @@ which moves the watermark past every open session and emits it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tenantkit.functions.shipping import ship_by_value
+from tenantkit.sources import storage
 from tenantkit.sources.tables import read_table_stream, table_path
 
 MAX_CHECKS = 11
@@ -172,7 +172,7 @@ def _session_step(gap_us: int):
 
 def _event_stream(spark: SparkSession, events_dir: str, control_dir: str, max_files: int | None) -> DataFrame:
     events = read_table_stream(spark, events_dir, EVENT_SCHEMA, max_files)
-    control = spark.readStream.schema(EVENT_SCHEMA).parquet(control_dir)
+    control = spark.readStream.schema(EVENT_SCHEMA).parquet(storage.join(control_dir, "*"))
     return events.unionByName(control)
 
 
@@ -200,20 +200,10 @@ def session_outcome_stream(
     )
 
 
-def _write_end_marker(control_dir: str, n: int) -> None:
-    """One control row far in the future, as a file of the control folder."""
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    table = pa.table(
-        {
-            "operation_id": pa.array([None], pa.int64()),
-            "seq": pa.array([None], pa.int64()),
-            "ts": pa.array([END_OF_INPUT.to_pydatetime()], pa.timestamp("us", tz="UTC")),
-            "status": pa.array([None], pa.string()),
-        }
-    )
-    pq.write_table(table, os.path.join(control_dir, f"end-of-input-{n}.parquet"))
+def _write_end_marker(spark: SparkSession, control_dir: str, n: int) -> None:
+    """One control row far in the future, written as its own folder of the control stream."""
+    marker = spark.createDataFrame([(None, None, END_OF_INPUT.to_pydatetime(), None)], EVENT_SCHEMA)
+    marker.coalesce(1).write.mode("overwrite").parquet(storage.join(control_dir, f"end-of-input-{n}"))
 
 
 def run_operation_outcomes_stream(
@@ -234,10 +224,10 @@ def run_operation_outcomes_stream(
     treated as complete and every open session is emitted.
     """
     events_dir = events_dir or table_path(root, "status_events")
-    control_dir = os.path.join(work_dir, "control")
-    output = os.path.join(work_dir, "outcomes")
-    checkpoint = os.path.join(work_dir, "checkpoint")
-    os.makedirs(control_dir, exist_ok=True)
+    control_dir = storage.join(work_dir, "control")
+    output = storage.join(work_dir, "outcomes")
+    checkpoint = storage.join(work_dir, "checkpoint")
+    storage.mkdirs(spark, control_dir)
 
     def run_once():
         q = (
@@ -255,7 +245,7 @@ def run_operation_outcomes_stream(
     if end_of_input:
         # The input is complete: a marker after the data moves the watermark
         # past every open session, and the batch that follows emits them.
-        _write_end_marker(control_dir, 1)
+        _write_end_marker(spark, control_dir, 1)
         run_once()
     return spark.read.schema(OUTPUT_SCHEMA).parquet(output)
 
