@@ -427,3 +427,18 @@ def test_rank_within_groups_matches_window(spark):
     got = {r.id: r.rank for r in rank_within_groups(df, ["k"], order, "rank", partitions=5).collect()}
     want = {r.id: r.rank for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_number_rows_when_branches_plan_differently(spark, sf01):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tenantkit.functions.numbering import number_rows
+    from tenantkit.sources import tables
+
+    # Deduplicated input with pruned columns: the sizes and the numbering read
+    # the same rows only if the numbering materializes its partitions once.
+    items = tables.artifacts(spark, sf01).dropDuplicates(["id"]).select("ord", "displayName")
+    got = {r.ord: r.n for r in number_rows(items, ["ord"], "n").collect()}
+    want = {r.ord: r.n for r in items.withColumn("n", F.row_number().over(Window.orderBy("ord"))).collect()}
+    assert got == want
