@@ -153,6 +153,38 @@ def flatten_records(records: DataFrame) -> DataFrame:
     ).select("listing_id", "ord", "leaf.column", "leaf.value")
 
 
+# Declared record schemas of the listing kinds, as the service lists them.
+LISTING_SCHEMAS = {
+    "capacities": "id string, displayName string, sku string, region string, state string",
+    "connections": (
+        "id string, displayName string, connectivityType string, "
+        "connectionDetails struct<type: string, path: string>, privacyLevel string, "
+        "credentialDetails struct<credentialType: string, singleSignOnType: string, "
+        "connectionEncryption: string, skipTestConnection: boolean>, gatewayId string, "
+        "allowConnectionUsageInGateway boolean, tags array<string>, extensions string"
+    ),
+    "domains": "id string, displayName string, description string, contributorsScope string, parentDomainId string",
+    "gateways": (
+        "id string, displayName string, type string, publicKey struct<exponent: string, modulus: string>, "
+        "version string, numberOfMemberGateways bigint, loadBalancingSetting string, "
+        "allowCloudConnectionRefresh boolean, allowCustomConnectors boolean"
+    ),
+}
+
+
+def typed_records(records: DataFrame, kind: str) -> DataFrame:
+    """The records of one listing kind parsed with its declared schema, beside listing_id and ord.
+
+    Fields the schema does not name are left out; nested objects of unknown
+    shape are kept as JSON text.
+    """
+    schema = LISTING_SCHEMAS[kind]
+    rows = records.where((F.col("kind") == kind) & F.col("record").isNotNull())
+    return rows.select("listing_id", "ord", "complete", F.from_json("record", schema).alias("r")).select(
+        "listing_id", "ord", "complete", "r.*"
+    )
+
+
 def flatten_to_columns(flat: DataFrame) -> DataFrame:
     """Wide form of a flattened kind: one column per leaf name (pivot on the distinct names)."""
     return flat.groupBy("listing_id", "ord").pivot("column").agg(F.first("value"))

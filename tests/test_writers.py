@@ -84,3 +84,15 @@ def test_json_document_files_and_folder_markers(spark, sf001):
         text = fh.read()
     assert "\n" in text and json.loads(text)["description"] == row.description
     assert any(k.endswith("README.md") for k in written)
+
+
+def test_ingest_writes_typed_tables_per_kind(spark, sf001):
+    out = tempfile.mkdtemp(prefix="listings-", dir="/tmp")
+    written = changes.run_ingest_catalog_listings(spark, sf001, out)
+    records = spark.read.parquet(written["records"])
+    for kind in ("capacities", "connections", "domains", "gateways"):
+        typed = spark.read.parquet(written[f"typed_{kind}"])
+        assert typed.count() == records.where(f"kind = '{kind}' AND record IS NOT NULL").count()
+        assert "id" in typed.columns and "displayName" in typed.columns
+    domains = spark.read.parquet(written["typed_domains"])
+    assert domains.where("id IS NULL").count() == 0
