@@ -21,7 +21,7 @@ FAILED = ["Failed", "Undefined"]
 IN_PROGRESS = ["Running", "NotStarted"]
 
 
-def _judge(checks: DataFrame, keys: list[str]) -> DataFrame:
+def _decide(checks: DataFrame, keys: list[str]) -> DataFrame:
     """Decide per key from rows carrying ``check`` (1-based rank by seq), ``seq``, ``ts``, ``status``."""
     status = F.col("status")
     decisive = F.coalesce(status.isin(SUCCEEDED + FAILED), F.lit(False))
@@ -60,7 +60,7 @@ def first_checks(events: DataFrame, keys: list[str]) -> DataFrame:
 
 def operation_outcomes(status_events: DataFrame) -> DataFrame:
     """Outcome of every operation from its polled status log."""
-    return _judge(first_checks(status_events, ["operation_id"]), ["operation_id"])
+    return _decide(first_checks(status_events, ["operation_id"]), ["operation_id"])
 
 
 def _end_after(ts: Column, gap_micros: int) -> Column:
@@ -91,16 +91,16 @@ def operation_sessions(status_events: DataFrame, gap_seconds: float = 1800) -> D
 
 
 def session_outcomes(status_events: DataFrame, gap_seconds: float = 1800) -> DataFrame:
-    """Outcome of every activity session of every operation, judged on its own events."""
+    """Outcome of every activity session of every operation, decided on its own events."""
     events = status_events.select("operation_id", "seq", "ts", "status")
     sessions = operation_sessions(events, gap_seconds)
     located = events.join(sessions, "operation_id").where(
         (F.col("ts") >= F.col("session_start")) & (F.col("ts") < F.col("session_end"))
     )
-    judged = _judge(
+    decided = _decide(
         first_checks(located, ["operation_id", "session_start"]), ["operation_id", "session_start"]
     )
-    return judged.join(sessions, ["operation_id", "session_start"]).select(
+    return decided.join(sessions, ["operation_id", "session_start"]).select(
         "operation_id", "session_start", "session_end", "outcome", "decided_seq", "checks"
     )
 

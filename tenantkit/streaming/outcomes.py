@@ -1,7 +1,7 @@
 """Operation outcomes from a stream of status events, one per activity session.
 
 Events of an operation form sessions split where consecutive events are at
-least ``gap`` apart in event time. A session is judged like a whole status
+least ``gap`` apart in event time. A session is decided like a whole status
 log (first eleven distinct checks by seq) and emitted once the watermark has
 passed its last event by ``gap``.
 
@@ -43,7 +43,7 @@ STATE_SCHEMA = "sessions string"
 END_OF_INPUT = pd.Timestamp("2250-01-01", tz="UTC")
 
 
-def judge(checks: list[tuple[int, int, str | None]]) -> tuple[str, int | None, int]:
+def decide(checks: list[tuple[int, int, str | None]]) -> tuple[str, int | None, int]:
     """Outcome, deciding seq and checks looked at, from (seq, ts, status) sorted by seq."""
     for i, (seq, _ts, status) in enumerate(checks[:MAX_CHECKS], start=1):
         if status in SUCCEEDED:
@@ -117,7 +117,7 @@ def _decode(text: str):
 def _emit(key, sessions):
     rows = []
     for start, end, checks in sessions:
-        outcome, decided, n = judge(sorted(checks, key=lambda c: c[0]))
+        outcome, decided, n = decide(sorted(checks, key=lambda c: c[0]))
         rows.append((key, start, end, outcome, decided, n))
     return rows
 
