@@ -442,3 +442,14 @@ def test_number_rows_when_branches_plan_differently(spark, sf01):
     got = {r.ord: r.n for r in number_rows(items, ["ord"], "n").collect()}
     want = {r.ord: r.n for r in items.withColumn("n", F.row_number().over(Window.orderBy("ord"))).collect()}
     assert got == want
+
+
+def test_change_aggregates_merge_like_the_whole_log(spark, odd):
+    from tenantkit.sources import tables
+
+    log = tables.catalog_changes(spark, odd)
+    first, second = log.randomSplit([0.5, 0.5], seed=3)
+    parts = changes.change_aggregates(first).unionByName(changes.change_aggregates(second))
+    merged = {(r.entity, r.id): r.asDict(recursive=True) for r in changes.merge_change_aggregates(parts).collect()}
+    whole = {(r.entity, r.id): r.asDict(recursive=True) for r in changes.change_aggregates(log).collect()}
+    assert merged == whole
