@@ -96,3 +96,28 @@ def test_ingest_writes_typed_tables_per_kind(spark, sf001):
         assert "id" in typed.columns and "displayName" in typed.columns
     domains = spark.read.parquet(written["typed_domains"])
     assert domains.where("id IS NULL").count() == 0
+
+
+def test_refresh_rewrites_only_selected_partitions(spark, sf001):
+    import datetime as dt
+    import time
+
+    from tenantkit.operators import metadata
+
+    mm = tables.model_metadata(spark, sf001)
+    model_ids = [r.model_id for r in mm.select("model_id").distinct().limit(2).collect()]
+    table = tempfile.mkdtemp(prefix="partitions-", dir="/tmp") + "/stored"
+    everything = metadata.refresh_partitions(mm, model_ids, dt.datetime(2026, 12, 1), [])
+    metadata.write_refreshed_partitions(everything, table)
+    before = {r.partition_dir: r.last_modified for r in metadata.scan_stored_dataset(spark, table).collect()}
+    time.sleep(1.1)
+    tables_of_first = mm.where((F.col("rowset") == "TABLES") & (F.col("model_id") == model_ids[0])).limit(1).collect()
+    objects = [(tables_of_first[0].Name, None)] if tables_of_first else []
+    selected = metadata.refresh_partitions(mm, [model_ids[0]], dt.datetime(2027, 1, 1), objects)
+    picked = {f"model_id={r.model_id}/ID={r.ID}" for r in selected.where("refreshed").collect()}
+    metadata.write_refreshed_partitions(selected, table)
+    after = {r.partition_dir: r.last_modified for r in metadata.scan_stored_dataset(spark, table).collect()}
+    assert set(after) == set(before)
+    for directory, modified in after.items():
+        changed = modified != before[directory]
+        assert changed == any(directory.endswith(p) for p in picked), directory
