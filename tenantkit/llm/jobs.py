@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantkit.llm import compression, language, mixing, packing, sharding, token_files, warc
+from tenantkit.llm import compression, language, mixing, packing, set_join, sharding, token_files, vectors, warc
 from tenantkit.llm.staging import work_folder
 from tenantkit.sources.tables import read_table
 
@@ -76,3 +76,13 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     records = warc.archive_pages(read_table(spark, root, "pages"), f"{folder}/captured", date)
     resolved = warc.resolve_revisits(records)
     return warc.read_archives(warc.rewrite_archives(resolved, f"{folder}/captured", f"{folder}/stored"), f"{folder}/stored")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The size of every document's set of five-word runs, and the group of near copies it is in."""
+    return set_join.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def link_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's number of near copies, and the smallest vector of its group."""
+    return vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"))
