@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantkit.llm import compression, language, mixing, packing, set_join, sharding, token_files, vectors, warc
+from tenantkit.llm import compression, language, language_model, mixing, packing, set_join, sharding, token_files, vectors, warc
 from tenantkit.llm.staging import work_folder
 from tenantkit.sources.tables import read_table
 
@@ -86,3 +86,10 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def link_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's number of near copies, and the smallest vector of its group."""
     return vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability; a seventh of the documents is held out from training."""
+    docs = read_table(spark, root, "documents")
+    corpus = language_model.read_corpus(docs, F.coalesce(_fold(7) == 2, F.lit(False)))
+    return language_model.score_documents(corpus, language_model.train(corpus))
