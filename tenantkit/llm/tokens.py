@@ -1,17 +1,18 @@
 """Token ids of texts, by a tokenizer file of the tokenizers library.
 
-Byte-level BPE never merges across a blank that stands before a word, so a
-text's ids are those of its words in turn. Each distinct word is encoded once
-and kept, which is several times faster than encoding whole texts.
+Byte-level BPE as in GPT-2 never merges across the blank before a word or
+across a single line feed, so a text's ids are those of its pieces in turn.
+Each distinct piece is encoded once and kept, which is several times faster
+than encoding whole texts.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from tenantkit.functions.shipping import ship_by_value
@@ -19,43 +20,65 @@ from tenantkit.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 END = (0).to_bytes(4, "little")  # the id that ends each document
-_KEPT_BYTES = 48 << 20
+_KEPT_BYTES = 160 << 20
+_AT_ONCE = 32
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; the strings of special tokens are ordinary text.
 
     ``tokenizer`` is the content of a tokenizer file whose pre-tokenizer
-    attaches a single blank to the word after it, as GPT-2's does.
+    attaches a single blank to the word after it and has a token for the line
+    feed, as GPT-2's does.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._wide_gap = re.compile(r"\s (?!\S)").search
         self._split = re.compile(r" (?=\S)").split
-        self._known: dict[str, bytes] = {}
+        (self._feed,) = self._encode(["\n"])[0]
+        self._known: dict[str, bytes] = {}  # the ids of a blank and the word
         self._bytes = 0
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        # The setting slows encoding down, and matters only where such a string occurs.
+        self._tokenizer.encode_special_tokens = any(s in t for t in texts for s in self._special)
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, text: str) -> list[str]:
+        """``text`` cut at the blanks that belong to the word after them."""
+        return self._split(text) if self._wide_gap(text) else text.split(" ")
 
     def _learn(self, words: set[str]) -> None:
-        new = list(words - self._known.keys())
         if self._bytes > _KEPT_BYTES:
             self._known.clear()
-            self._bytes, new = 0, list(words)
-        for word, ids in zip(new, self._encode([" " + w for w in new]), strict=True):
-            self._known[word] = ids
-            self._bytes += len(word) + len(ids) + 150
-
-    def __call__(self, texts: Sequence[str | None], at_once: int = 64) -> Iterator[bytes]:
+            self._bytes = 0
+        # Words whose only white space is single line feeds between characters are encoded together, a line each.
+        lines, others = [], []
+        for word in words - self._known.keys():
+            (lines if word and "\n".join(word.split()) == word else others).append(word)
+        for word, ids in zip(others, self._encode([" " + w for w in others]), strict=True):
+            self._known[word] = ids.tobytes()
+            self._bytes += len(word) + 4 * len(ids) + 150
+        groups = [lines[k : k + _AT_ONCE] for k in range(0, len(lines), _AT_ONCE)]
+        for group, ids in zip(groups, self._encode([" " + "\n ".join(g) for g in groups]), strict=True):
+            data, start, feeds = ids.tobytes(), 0, -1
+            ends = [*(4 * np.flatnonzero(ids == self._feed)).tolist(), len(data)]
+            for word in group:
+                feeds += word.count("\n") + 1
+                self._known[word] = data[start : ends[feeds]]
+                start = ends[feeds] + 4
+            self._bytes += len(data) + 160 * len(group)
+
+    def __call__(self, texts: Sequence[str | None], at_once: int = 256) -> Iterator[bytes]:
         """The ids of each text in turn, an end id last; a null text counts as empty."""
         for k in range(0, len(texts), at_once):
-            split = [self._split(t or "") for t in texts[k : k + at_once]]
-            heads = self._encode([words[0] for words in split])
-            self._learn({w for words in split for w in words[1:]})
+            split = [self._words(t or "") for t in texts[k : k + at_once]]
+            heads = self._encode([words.pop(0) for words in split])
+            self._learn(set().union(*split))
             for head, words in zip(heads, split, strict=True):
-                yield head + b"".join(map(self._known.__getitem__, words[1:])) + END
+                yield head.tobytes() + b"".join(map(self._known.__getitem__, words)) + END
 
 
 def read_tokenizer(path: str) -> str:
