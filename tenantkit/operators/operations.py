@@ -9,7 +9,7 @@ with eleven.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantkit.functions.numbering import rank_within_groups
@@ -67,42 +67,45 @@ def _end_after(ts: Column, gap_micros: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(gap_micros))
 
 
-def operation_sessions(status_events: DataFrame, gap_seconds: float = 1800) -> DataFrame:
-    """Activity sessions of every operation: events split where they are ``gap_seconds`` apart.
+def check_summaries(status_events: DataFrame, gap_seconds: float = 1800) -> DataFrame:
+    """What the events of each operation say in each stretch of time that is as long as the gap.
 
-    Sessions come from Spark's session-window aggregation, which merges
-    events map-side before the shuffle. ``session_end`` is the last event
-    time plus the gap.
+    Events in one stretch are less than the gap apart, so they belong to one
+    session, whose first eleven checks are among the first eleven of its
+    stretches. Columns: operation_id, first_ts, last_ts, events. Summaries of
+    parts of a log merge to those of the whole.
     """
-    gap_micros = int(round(gap_seconds * 1_000_000))
-    events = status_events.select("operation_id", "seq", "ts", "status")
-    # Spark merges sessions whose events are exactly the gap apart; a session
-    # here ends when the next event is at least the gap later, so the window
-    # gap is one microsecond shorter.
-    window_gap = f"{gap_micros - 1} microseconds"
-    sessions = events.groupBy("operation_id", F.session_window("ts", window_gap).alias("w")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("last_ts")
-    )
-    return sessions.select(
-        "operation_id",
-        "session_start",
-        _end_after(F.col("last_ts"), gap_micros).alias("session_end"),
+    stretch = F.floor(F.unix_micros("ts") / int(round(gap_seconds * 1_000_000)))
+    events = status_events.where("ts is not null").select("operation_id", "seq", "ts", "status", stretch.alias("stretch"))
+    keys = ["operation_id", "stretch"]
+    spans = events.groupBy(*keys).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    checks = first_checks(events, keys).groupBy(*keys).agg(F.collect_list(F.struct("seq", "ts", "status")).alias("events"))
+    return spans.join(checks, keys).select("operation_id", "first_ts", "last_ts", "events")
+
+
+def decide_sessions(summaries: DataFrame, gap_seconds: float = 1800) -> DataFrame:
+    """Outcome of every session, from the summaries of its events in any order."""
+    gap = int(round(gap_seconds * 1_000_000))
+    in_time = Window.partitionBy("operation_id").orderBy("first_ts", "last_ts")
+    before = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.unix_micros("first_ts") - F.unix_micros(before) >= gap)
+    located = summaries.withColumn("opened", F.when(opens, F.col("first_ts"))).withColumn(
+        "session_start", F.max("opened").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     )
+    keys = ["operation_id", "session_start"]
+    ends = located.groupBy(*keys).agg(F.max("last_ts").alias("last_ts"))
+    decided = _decide(first_checks(located.select(*keys, F.inline("events")), keys), keys)
+    end = F.timestamp_micros(F.unix_micros("last_ts") + gap).alias("session_end")
+    return decided.join(ends, keys).select(*keys, end, "outcome", "decided_seq", "checks")
 
 
 def session_outcomes(status_events: DataFrame, gap_seconds: float = 1800) -> DataFrame:
-    """Outcome of every activity session of every operation, decided on its own events."""
-    events = status_events.select("operation_id", "seq", "ts", "status")
-    sessions = operation_sessions(events, gap_seconds)
-    located = events.join(sessions, "operation_id").where(
-        (F.col("ts") >= F.col("session_start")) & (F.col("ts") < F.col("session_end"))
-    )
-    decided = _decide(
-        first_checks(located, ["operation_id", "session_start"]), ["operation_id", "session_start"]
-    )
-    return decided.join(sessions, ["operation_id", "session_start"]).select(
-        "operation_id", "session_start", "session_end", "outcome", "decided_seq", "checks"
-    )
+    """Outcome of every activity session of every operation, decided on its own events.
+
+    A session ends where the next event is at least ``gap_seconds`` later;
+    ``session_end`` is its last event's time plus the gap.
+    """
+    return decide_sessions(check_summaries(status_events, gap_seconds), gap_seconds)
 
 
 def latest_refreshes(run_history: DataFrame, top: int | None = None) -> DataFrame:

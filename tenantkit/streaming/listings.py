@@ -81,8 +81,8 @@ def run_listings_stream(
         seen = spark.read.parquet(pages_dir).drop("batch_id")
         emitted = _emitted_before(spark, records_dir, 1 << 62)
         rest = listings.ingest_catalog_listings(seen.join(emitted, "listing_id", "left_anti"))
-        if not rest.isEmpty():
-            rest.write.mode("overwrite").partitionBy("kind").parquet(final_dir)
+        # Also without rows: listings that were open after the last run may be complete by now.
+        rest.write.mode("overwrite").partitionBy("kind").parquet(final_dir)
     return read_records(spark, work_dir)
 
 

@@ -1,253 +1,62 @@
 """Operation outcomes from a stream of status events, one per activity session.
 
-Events of an operation form sessions split where consecutive events are at
-least ``gap`` apart in event time. A session is decided like a whole status
-log (first eleven distinct checks by seq) and emitted once the watermark has
-passed its last event by ``gap``.
-
-The stateful step keeps, per open session, only its time span and its eleven
-smallest distinct checks, so the state of an operation polled millions of
-times stays as small as one polled eleven times. Events reach the step in
-Arrow batches, and each batch is folded into the state as it arrives.
-
-A bounded input (a table read as a stream) ends with an end-of-input marker:
-the job writes one control row far in the future to its own control folder,
-which moves the watermark past every open session and emits it.
+Each micro-batch is reduced to what can still matter for a decision: for every
+operation and stretch of time its first and last event and its eleven smallest
+checks (see :func:`tenantkit.operators.operations.check_summaries`). The
+summaries are stored under the number of the batch, so a batch that runs again
+replaces its own. Outcomes are decided from all stored summaries, which merge in
+any order: an event that arrives late, in whatever run, corrects its session.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tenantkit.functions.shipping import ship_by_value
+from tenantkit.operators import operations
 from tenantkit.sources import storage
 from tenantkit.sources.tables import read_table_stream, table_path
 
-MAX_CHECKS = 11
-SUCCEEDED = ("Succeeded",)
-FAILED = ("Failed", "Undefined")
-IN_PROGRESS = ("Running", "NotStarted")
-
 EVENT_SCHEMA = "operation_id bigint, seq bigint, ts timestamp, status string"
-OUTPUT_SCHEMA = (
-    "operation_id bigint, session_start timestamp, session_end timestamp, outcome string, decided_seq bigint, checks int"
-)
-STATE_SCHEMA = "sessions string"
-# Far enough ahead to close every session, within the range pandas timestamps hold.
-END_OF_INPUT = pd.Timestamp("2250-01-01", tz="UTC")
-
-
-def decide(checks: list[tuple[int, int, str | None]]) -> tuple[str, int | None, int]:
-    """Outcome, deciding seq and checks looked at, from (seq, ts, status) sorted by seq."""
-    for i, (seq, _ts, status) in enumerate(checks[:MAX_CHECKS], start=1):
-        if status in SUCCEEDED:
-            return "succeeded", seq, i
-        if status in FAILED:
-            return "failed", seq, i
-        if i == 1 and status not in IN_PROGRESS:
-            return "failed", seq, i
-    n = min(len(checks), MAX_CHECKS)
-    return ("timeout" if n >= MAX_CHECKS else "pending"), None, n
-
-
-def _top(checks):
-    seen = {}
-    for c in sorted(checks, key=lambda c: c[0]):
-        if c[0] not in seen:
-            seen[c[0]] = c
-            if len(seen) >= MAX_CHECKS:
-                break
-    return list(seen.values())
-
-
-def _merge(sessions, gap_us):
-    """Merge sessions [start, end, checks] whose spans are less than the gap apart."""
-    sessions = sorted(sessions, key=lambda s: s[0])
-    out = []
-    for s in sessions:
-        if out and s[0] - out[-1][1] < gap_us:
-            last = out[-1]
-            last[1] = max(last[1], s[1])
-            last[2] = _top(last[2] + s[2])
-        else:
-            out.append([s[0], s[1], list(s[2])])
-    return out
-
-
-def _chunk_sessions(pdf: pd.DataFrame, gap_us: int):
-    """Sessions of one Arrow batch of an operation's events, each with its smallest checks."""
-    ts = pdf["ts"]
-    unit = 1000 if str(ts.dtype).startswith("datetime64[ns") else 1
-    us = ts.to_numpy(dtype="int64") // unit
-    seq = pdf["seq"].to_numpy(dtype="int64")
-    status = pdf["status"].to_numpy(dtype=object)
-    order = np.argsort(us, kind="stable")
-    us, seq, status = us[order], seq[order], status[order]
-    breaks = np.flatnonzero(np.diff(us) >= gap_us) + 1
-    out = []
-    for lo, hi in zip(np.concatenate(([0], breaks)), np.concatenate((breaks, [len(us)]))):
-        part_seq = seq[lo:hi]
-        uniq, first = np.unique(part_seq, return_index=True)
-        picks = first[:MAX_CHECKS] + lo
-        checks = [
-            (int(seq[i]), int(us[i]), None if status[i] is None or status[i] != status[i] else status[i]) for i in picks
-        ]
-        out.append([int(us[lo]), int(us[hi - 1]), checks])
-    return out
-
-
-def _encode(sessions) -> str:
-    import json
-
-    return json.dumps(sessions)
-
-
-def _decode(text: str):
-    import json
-
-    return [[s[0], s[1], [tuple(c) for c in s[2]]] for s in json.loads(text)]
-
-
-def _emit(key, sessions):
-    rows = []
-    for start, end, checks in sessions:
-        outcome, decided, n = decide(sorted(checks, key=lambda c: c[0]))
-        rows.append((key, start, end, outcome, decided, n))
-    return rows
-
-
-STEP_SCHEMA = (
-    "operation_id bigint, start_us bigint, end_us bigint, outcome string, decided_seq bigint, checks int"
+SUMMARY_SCHEMA = (
+    "operation_id bigint, first_ts timestamp, last_ts timestamp, "
+    "events array<struct<seq:bigint,ts:timestamp,status:string>>, batch_id bigint"
 )
 
 
-def _rows_frame(rows, gap_us):
-    """Emitted sessions as plain columns; times stay microseconds until Spark converts them."""
-    return pd.DataFrame(
-        {
-            "operation_id": [r[0] for r in rows],
-            "start_us": [r[1] for r in rows],
-            "end_us": [r[2] + gap_us for r in rows],
-            "outcome": [r[3] for r in rows],
-            "decided_seq": pd.array([r[4] for r in rows], dtype=object),
-            "checks": [r[5] for r in rows],
-        }
-    )
-
-
-def _session_step(gap_us: int):
-    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (operation_id,) = key
-        if operation_id is None or pd.isna(operation_id):
-            for _ in chunks:
-                pass
-            if state.exists:
-                state.remove()
-            return
-        sessions = _decode(state.get[0]) if state.exists else []
-        if not state.hasTimedOut:
-            for pdf in chunks:
-                pdf = pdf[pdf["seq"].notna()]
-                if len(pdf):
-                    sessions = _merge(sessions + _chunk_sessions(pdf, gap_us), gap_us)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        closed = [s for s in sessions if s[1] + gap_us <= watermark]
-        still_open = [s for s in sessions if s[1] + gap_us > watermark]
-        if still_open:
-            state.update((_encode(still_open),))
-            state.setTimeoutTimestamp(min(s[1] + gap_us for s in still_open) // 1000 + 1)
-        else:
-            state.remove()
-        if closed:
-            yield _rows_frame(_emit(operation_id, closed), gap_us)
-
-    return step
-
-
-def _event_stream(spark: SparkSession, events_dir: str, control_dir: str, max_files: int | None) -> DataFrame:
-    events = read_table_stream(spark, events_dir, EVENT_SCHEMA, max_files)
-    control = spark.readStream.schema(EVENT_SCHEMA).parquet(storage.join(control_dir, "*"))
-    return events.unionByName(control)
-
-
-def session_outcome_stream(
-    spark: SparkSession,
-    events_dir: str,
-    control_dir: str,
-    gap_seconds: float = 1800,
-    lateness: str = "1 day",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Streaming DataFrame of session outcomes (append mode) over status event files."""
-    gap_us = int(round(gap_seconds * 1_000_000))
-    events = _event_stream(spark, events_dir, control_dir, max_files_per_trigger).withWatermark("ts", lateness)
-    emitted = events.groupBy("operation_id").applyInPandasWithState(
-        _session_step(gap_us), STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return emitted.select(
-        "operation_id",
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("end_us").alias("session_end"),
-        "outcome",
-        "decided_seq",
-        "checks",
-    )
-
-
-def _write_end_marker(spark: SparkSession, control_dir: str, n: int) -> None:
-    """One control row far in the future, written as its own folder of the control stream."""
-    marker = spark.createDataFrame([(None, None, END_OF_INPUT.to_pydatetime(), None)], EVENT_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").parquet(storage.join(control_dir, f"end-of-input-{n}"))
-
-
 def run_operation_outcomes_stream(
     spark: SparkSession,
     root: str,
     work_dir: str,
     gap_seconds: float = 1800,
-    lateness: str = "1 day",
     events_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     end_of_input: bool = True,
 ) -> DataFrame:
-    """Run the session outcome stream over the status events and return the emitted outcomes.
+    """Read the status events that are new since the last run and return the outcomes of all sessions.
 
-    ``work_dir`` (a shared folder) holds the checkpoint, the control folder
-    and the output table; rerunning with the same ``work_dir`` resumes from
-    the checkpoint and emits nothing twice. With ``end_of_input`` the input is
-    treated as complete and every open session is emitted.
+    ``work_dir`` (a shared folder) holds the checkpoint and the summaries. With
+    ``end_of_input`` every session is returned; without, only those that have
+    been quiet for the gap at the newest event's time.
     """
-    events_dir = events_dir or table_path(root, "status_events")
-    control_dir = storage.join(work_dir, "control")
-    output = storage.join(work_dir, "outcomes")
-    checkpoint = storage.join(work_dir, "checkpoint")
-    storage.mkdirs(spark, control_dir)
-
-    def run_once():
-        q = (
-            session_outcome_stream(spark, events_dir, control_dir, gap_seconds, lateness, max_files_per_trigger)
-            .writeStream.format("parquet")
-            .option("path", output)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-
-    run_once()
+    summaries = storage.join(work_dir, "summaries")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        reduced = operations.check_summaries(batch, gap_seconds)
+        reduced.write.mode("overwrite").parquet(storage.join(summaries, f"batch_id={batch_id}"))
+
+    query = (
+        read_table_stream(spark, events_dir or table_path(root, "status_events"), EVENT_SCHEMA, max_files_per_trigger)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", storage.join(work_dir, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    storage.mkdirs(spark, summaries)
+    stored = spark.read.schema(SUMMARY_SCHEMA).parquet(summaries).drop("batch_id")
+    outcomes = operations.decide_sessions(stored, gap_seconds)
     if end_of_input:
-        # The input is complete: a marker after the data moves the watermark
-        # past every open session, and the batch that follows emits them.
-        _write_end_marker(spark, control_dir, 1)
-        run_once()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output)
-
-
-ship_by_value(__name__)
+        return outcomes
+    newest = stored.agg(F.max("last_ts")).first()[0]
+    return outcomes.where(F.col("session_end") <= F.lit(newest))

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result whatever the arrival order, and resume without repeats."""
 
+import datetime as dt
 import glob
 import os
 import random
@@ -35,15 +36,52 @@ def test_outcome_stream_equals_sessions(spark, sf001):
     events = tables.status_events(spark, sf001)
     source = _shuffled_files(spark, events, 250, seed=5)
     work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
-    streamed = run_operation_outcomes_stream(
-        spark, sf001, work, events_dir=source, lateness="400 days", max_files_per_trigger=2
-    )
+    streamed = run_operation_outcomes_stream(spark, sf001, work, events_dir=source, max_files_per_trigger=2)
     batch = operations.session_outcomes(events)
     assert _rows(streamed) == _rows(batch)
-    again = run_operation_outcomes_stream(spark, sf001, work, events_dir=source, lateness="400 days")
+    again = run_operation_outcomes_stream(spark, sf001, work, events_dir=source)
     assert _rows(again) == _rows(batch)
 
 
+def test_outcome_stream_keeps_late_events_over_several_runs(spark, sf001):
+    def at(day, hour, minute):
+        return dt.datetime(2026, 7, day, hour, minute)
+
+    source = tempfile.mkdtemp(prefix="events-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+
+    def run(*events):
+        rows = spark.createDataFrame(list(events), "operation_id long, seq long, ts timestamp, status string")
+        rows.coalesce(1).write.mode("append").parquet(source)
+        return _rows(run_operation_outcomes_stream(spark, sf001, work, events_dir=source))
+
+    half = dt.timedelta(minutes=30)
+    first = (1, at(1, 10, 0), at(1, 10, 20) + half, "pending", None, 2)
+    assert run((1, 1, at(1, 10, 0), "Running"), (1, 2, at(1, 10, 20), "Running")) == [first]
+    # Exactly the gap later, so a session of its own; another operation begins.
+    second = (1, at(1, 10, 50), at(1, 10, 50) + half, "failed", 4, 1)
+    other = (2, at(25, 9, 0), at(25, 9, 0) + half, "succeeded", 1, 1)
+    assert run((1, 4, at(1, 10, 50), "Paused"), (2, 1, at(25, 9, 0), "Succeeded")) == [first, second, other]
+    # Over 20 days late: it joins the first two sessions into one and decides it.
+    joined = (1, at(1, 10, 0), at(1, 10, 50) + half, "succeeded", 3, 3)
+    assert run((1, 3, at(1, 10, 30), "Succeeded"), (2, 1, at(25, 9, 0), "Succeeded")) == [joined, other]
+
+
+def test_listing_completed_in_a_later_run_appears_once(spark, sf001):
+    source = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+
+    def run(page, body):
+        row = ("gateways:1", "gateways", page, True, body)
+        rows = spark.createDataFrame([row], "listing_id string, kind string, page_no int, ok boolean, body string")
+        rows.coalesce(1).write.mode("append").parquet(source)
+        out = run_listings_stream(spark, sf001, work, pages_path=source)
+        return sorted((r.record, r.complete) for r in out.collect())
+
+    assert run(0, '{"value": [{"id": 1}], "continuationToken": "t"}') == [('{"id":1}', False)]
+    assert run(1, '{"value": [{"id": 2}]}') == [('{"id":1}', True), ('{"id":2}', True)]
+
+
 def test_change_stream_equals_batch(spark, odd):
     log = tables.catalog_changes(spark, odd)
     source = _shuffled_files(spark, log, 10, seed=9)
