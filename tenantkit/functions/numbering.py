@@ -46,7 +46,7 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str, partiti
         ).alias("__offset"),
     )
     numbered = tagged.join(F.broadcast(offsets), "__part")
-    return numbered.withColumn(name, (F.col("__offset") + F.col("__local") + 1).cast("int")).drop(
+    return numbered.withColumn(name, F.col("__offset") + F.col("__local") + 1).drop(
         "__mid", "__part", "__local", "__offset"
     )
 

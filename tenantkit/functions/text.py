@@ -19,10 +19,3 @@ def quote_regex(text: Column) -> Column:
 def quote_replacement(text: Column) -> Column:
     """Escape ``\\`` and ``$`` so ``text`` is inserted literally by regexp_replace."""
     return F.regexp_replace(text, r"([\\$])", r"\\$1")
-
-
-def literal_replace(text: Column, find: Column, replacement: Column) -> Column:
-    """Replace every literal occurrence of ``find`` in ``text``; null inputs leave text unchanged."""
-    return F.when(find.isNull() | (find == "") | replacement.isNull(), text).otherwise(
-        F.replace(text, find, replacement)
-    )

@@ -112,7 +112,7 @@ def refresh_partitions(
         parts = parts.where(F.col("model_id").isin(list(model_ids)))
     if isinstance(objects, DataFrame):
         objs = objects.toDF("o_table", "o_partition")
-        whole_model = False
+        whole_model = objs.isEmpty()
     else:
         objects = list(objects)
         whole_model = len(objects) == 0
@@ -154,13 +154,8 @@ def write_refreshed_partitions(refreshed: DataFrame, path: str) -> None:
     The table is stored partitioned by (model_id, ID); with dynamic partition
     overwrite only the directories of refreshed partitions are replaced.
     """
-    spark = refreshed.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        refreshed.where("refreshed").write.mode("overwrite").partitionBy("model_id", "ID").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    selected = refreshed.where("refreshed").repartition("model_id")
+    selected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_id", "ID").parquet(path)
 
 
 def run_model_query(

@@ -21,7 +21,7 @@ KEYS = ["branch", "item_path"]
 # Parameter definitions, in the order their hits overwrite each other.
 QUOTED_EXPRESSION = r'(?U)expression\s+(\w+)\s*=\s*"([^"]*)"'
 CALL_EXPRESSION = r"(?U)expression\s+(\w+)\s*=\s*(#\w+\([^)]*\))"
-SQL_DATABASE = r'(?U)Sql\.Database\(\s*"([^"]+)"\s*,\s*"([^"]+)"'
+SQL_DATABASE = r'(?U)Sql\.Database\s*\(\s*"([^"]+)"\s*,\s*"([^"]+)"\s*\)'
 
 
 def _is_placeholder(value: Column) -> Column:
@@ -83,8 +83,8 @@ def _contexts(name: Column, find: Column) -> list[Column]:
     pre = F.lit(r"(?iU)")
     return [
         F.concat(pre, F.lit(r"(expression\s*"), n, F.lit(r'\s*=\s*")'), v, F.lit(r'(")')),
-        F.concat(pre, F.lit(r'(Sql\.Database\(\s*")'), v, F.lit(r'("\s*,)')),
-        F.concat(pre, F.lit(r'(Sql\.Database\(\s*"[^"]*"\s*,\s*")'), v, F.lit(r'(")')),
+        F.concat(pre, F.lit(r'(Sql\.Database\s*\(\s*")'), v, F.lit(r'("\s*,)')),
+        F.concat(pre, F.lit(r'(Sql\.Database\s*\(\s*"[^"]*"\s*,\s*")'), v, F.lit(r'(")')),
         F.concat(pre, F.lit("("), n, F.lit(r'\s*=\s*")'), v, F.lit(r'(")')),
         F.concat(pre, F.lit("("), n, F.lit(r"\s*=\s*')"), v, F.lit(r"(')")),
         F.concat(pre, F.lit(r"(expression\s*"), n, F.lit(r"\s*=\s*)"), v, F.lit("()")),

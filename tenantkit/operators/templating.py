@@ -30,10 +30,6 @@ def item_dir_stem(item_path: Column, item_type: str) -> Column:
     return F.regexp_extract(item_path, r"([^/]*)\." + item_type + r"\z", 1)
 
 
-def placeholder(*parts: Column) -> Column:
-    return F.concat(F.lit("#{"), F.concat_ws("_", *parts), F.lit("}#"))
-
-
 def fold_per_file(
     files: DataFrame,
     steps: DataFrame,

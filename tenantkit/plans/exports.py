@@ -168,7 +168,7 @@ def shortcut_requests_from_repository(repo_files: DataFrame, plan: DataFrame) ->
         F.try_variant_get("e", "$.path", "string").alias("path"),
         F.try_variant_get("e", "$.name", "string").alias("name"),
         ttype.alias("target_type"),
-        shortcuts.target_object(ttype, F.map_filter(fields, lambda k, v: k != "artifactType")).alias("target_json"),
+        shortcuts.target_object(ttype, fields).alias("target_json"),
     )
 
 

@@ -26,8 +26,19 @@ JSON_FILE_SUFFIXES = (".json", ".pbir", ".pbism")
 
 
 def parse_lenient(text: Column) -> Column:
-    """Parse JSON text with the accepted relaxations into a VARIANT; null when unreadable."""
-    return F.from_json(F.regexp_replace(text, "^\ufeff", ""), "variant", LENIENT_JSON_OPTIONS)
+    """Parse JSON text with the accepted relaxations into a VARIANT; null when unreadable.
+
+    The parser stops after the first document. So the text must also be the one
+    element of an array and the value of an object, else something follows it.
+    """
+    plain = F.regexp_replace(text, "^\ufeff", "")
+
+    def parse(before: str, after: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), plain, F.lit(after)), "variant", LENIENT_JSON_OPTIONS)
+
+    elements = F.try_variant_get(parse("[", "\n]"), "$", "array<variant>")
+    alone = (F.size(elements) == 1) & parse('{"v":', "\n}").isNotNull()
+    return F.when(alone, F.from_json(plain, "variant", LENIENT_JSON_OPTIONS))
 
 
 def parse_lenient_bytes(content: Column) -> Column:
@@ -55,11 +66,6 @@ def read_json_documents(repo_files: DataFrame) -> DataFrame:
     )
 
 
-def split_readable(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readable documents and the quarantined unreadable ones with their location."""
-    return documents.where(F.col("ok")), documents.where(~F.col("ok")).select("branch", "item_path", "path")
-
-
 def json_document_files(
     records: DataFrame, item_path: Column, path: Column, columns: list[str], pretty: bool = False
 ) -> DataFrame:

@@ -185,9 +185,4 @@ def typed_records(records: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def flatten_to_columns(flat: DataFrame) -> DataFrame:
-    """Wide form of a flattened kind: one column per leaf name (pivot on the distinct names)."""
-    return flat.groupBy("listing_id", "ord").pivot("column").agg(F.first("value"))
-
-
 ship_by_value(__name__)
