@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tenantkit.functions.shipping import ship_by_value
 from tenantkit.llm.staging import stage
-from tenantkit.llm.tokens import TextEncoder, read_tokenizer
+from tenantkit.llm.tokens import read_tokenizer, worker_encoder
 
 ship_by_value(__name__)
 
@@ -47,7 +47,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, max_tokens: int, text: str =
     content = read_tokenizer(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = TextEncoder(content)
+        encode = worker_encoder(content)
         for batch in batches:
             rows = []
             for at, ids in zip(batch.index, encode(batch["text"].tolist()), strict=True):

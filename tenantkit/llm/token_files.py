@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tenantkit.functions.shipping import ship_by_value
 from tenantkit.llm.staging import file_system, stage
-from tenantkit.llm.tokens import TextEncoder, read_tokenizer
+from tenantkit.llm.tokens import read_tokenizer, worker_encoder
 
 ship_by_value(__name__)
 
@@ -52,7 +52,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, text: str = "text", key: s
     limit = chosen.agg(F.max("h")).first()[0]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(content)
+        encoder = worker_encoder(content)
         for batch in batches:
             # An id takes at least one character, so this much text covers the sample.
             heads = batch["text"].str.slice(0, SAMPLE_BYTES).tolist()
@@ -86,7 +86,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, text: str =
         out.write(dictionary)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, storage = TextEncoder(content), file_system(folder)[0]
+        encoder, storage = worker_encoder(content), file_system(folder)[0]
         compress = zstandard.ZstdCompressor(level=3, **_codec(dictionary)).compress
         batches = (b for b in batches if len(b))
         batch = next(batches, None)

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import tokenizers
 from tokenizers import Tokenizer
 
 from tenantkit.functions.shipping import ship_by_value
@@ -20,7 +22,7 @@ from tenantkit.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 END = (0).to_bytes(4, "little")  # the id that ends each document
-_KEPT_BYTES = 160 << 20
+_KEPT_BYTES = 224 << 20
 _AT_ONCE = 32
 
 
@@ -51,9 +53,9 @@ class TextEncoder:
         return self._split(text) if self._wide_gap(text) else text.split(" ")
 
     def _learn(self, words: set[str]) -> None:
-        if self._bytes > _KEPT_BYTES:
-            self._known.clear()
-            self._bytes = 0
+        if self._bytes > _KEPT_BYTES:  # frequent words are among those met first
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._bytes //= 2
         # Words whose only white space is single line feeds between characters are encoded together, a line each.
         lines, others = [], []
         for word in words - self._known.keys():
@@ -81,6 +83,19 @@ class TextEncoder:
                 yield head.tobytes() + b"".join(map(self._known.__getitem__, words)) + END
 
 
+def worker_encoder(tokenizer: str) -> TextEncoder:
+    """The encoder of this Python worker, with the words it has met in earlier tasks.
+
+    Code that is shipped to the workers gets new globals in each task, so the
+    encoder is kept as an attribute of a module that stays.
+    """
+    kept = getattr(tokenizers, "_tenantkit_encoder", None)
+    if kept is None or kept[0] != tokenizer:
+        kept = (tokenizer, TextEncoder(tokenizer))
+        tokenizers._tenantkit_encoder = kept
+    return kept[1]
+
+
 def read_tokenizer(path: str) -> str:
     """The content of a tokenizer file, to be sent to the tasks; read where the job is started."""
     return Path(path).read_text(encoding="utf-8")
