@@ -97,9 +97,30 @@ def mask_text(text: Column, item_path: Column) -> Column:
     return F.aggregate(_steps_of(text), text, _mask_step(item_dir_stem(item_path, ITEM_TYPE)))
 
 
-def fill_text(text: Column, original: Column, item_path: Column) -> Column:
-    """A masked mashup with the ids of ``original`` (the unmasked text) restored."""
-    return F.aggregate(_steps_of(original), text, _fill_step(item_dir_stem(item_path, ITEM_TYPE)))
+def parameters_of(text: Column) -> Column:
+    """Array of (position, name, value) of a mashup text's non-null destination ids; destinations count from 1."""
+
+    def ids(d: Column, i: Column) -> Column:
+        return F.array(
+            *[
+                F.struct((i + 1).alias("position"), F.concat(d["query_name"], F.lit(f"_{k}")).alias("name"), d[k].alias("value"))
+                for k in ID_KEYS
+            ]
+        )
+
+    return F.filter(F.flatten(F.transform(destinations_of(text), ids)), lambda p: p["value"].isNotNull())
+
+
+def fill_text(text: Column, values: Column, item_path: Column) -> Column:
+    """A masked mashup with ``values``, an array of (name ``<query>_<key>``, value), restored."""
+    fill = _fill_step(item_dir_stem(item_path, ITEM_TYPE))
+
+    def step(acc: Column, p: Column) -> Column:
+        key = F.substring_index(p["name"], "_", -1)
+        query = F.regexp_replace(p["name"], r"_[^_]*\z", "")
+        return fill(acc, {"query_name": query, "key": key, "value": p["value"]})
+
+    return F.aggregate(values, text, step)
 
 
 def mask_dataflow_variables(repo_files: DataFrame) -> DataFrame:

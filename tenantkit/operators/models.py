@@ -116,9 +116,9 @@ def mask_text(text: Column) -> Column:
     return F.aggregate(parameters_of(text), text, mask_step)
 
 
-def fill_text(text: Column, original: Column) -> Column:
-    """A masked text with the parameter values of ``original`` (an unmasked text) put back."""
-    return F.aggregate(parameters_of(original), text, fill_step)
+def fill_text(text: Column, values: Column) -> Column:
+    """A masked text with ``values``, an array of (name, value), put back in place of their placeholders."""
+    return F.aggregate(values, text, fill_step)
 
 
 def mask_model_parameters(repo_files: DataFrame) -> DataFrame:

@@ -115,9 +115,9 @@ def mask_text(text: Column, item_path: Column) -> Column:
     return F.aggregate(parameters_of(text), text, _mask_step(item_dir_stem(item_path, ITEM_TYPE)))
 
 
-def fill_text(text: Column, original: Column, item_path: Column) -> Column:
-    """A masked notebook with the values of ``original`` (the unmasked text) restored."""
-    return F.aggregate(parameters_of(original), text, _fill_step(item_dir_stem(item_path, ITEM_TYPE)))
+def fill_text(text: Column, values: Column, item_path: Column) -> Column:
+    """A masked notebook with ``values``, an array of (name, value, parameter_type), restored."""
+    return F.aggregate(values, text, _fill_step(item_dir_stem(item_path, ITEM_TYPE)))
 
 
 def mask_notebook_parameters(repo_files: DataFrame) -> DataFrame:

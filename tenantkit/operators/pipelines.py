@@ -1,14 +1,16 @@
 """Data pipeline copy activities in ``pipeline-content.json``: extract, mask, fill.
 
 Extraction and filling are Spark expressions. Masking must set four fields of
-nested activities addressed by index while keeping every other key, value and
-key order of the document; Spark has no order-preserving JSON set-by-path, so
-that one step is a vectorised per-document Python helper.
+nested activities addressed by index while keeping every other byte of the
+document; Spark has no JSON set-by-path, so that one step is a vectorised
+per-document Python helper that finds the values' places in the text.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -77,39 +79,76 @@ def extract_activity_variables(repo_files: DataFrame) -> DataFrame:
     )
 
 
+_gap = re.compile(r"[ \t\n\r]*").match
+
+
+def _decode(text: str, at: int) -> tuple[object, int]:
+    """The JSON value that starts at ``at``, and its end."""
+    return json.JSONDecoder().raw_decode(text, at)
+
+
+def _members(text: str, at: int) -> Iterator[tuple[str | int, int, int]]:
+    """Key (or index), start and end of each value directly in the object or array at ``at``; none for other values."""
+    if text[at] not in "{[":
+        return
+    keyed, index = text[at] == "{", 0
+    at = _gap(text, at + 1).end()
+    while text[at] not in "}]":
+        key = index
+        if keyed:
+            key, at = _decode(text, at)
+            at = _gap(text, _gap(text, at).end() + 1).end()
+        end = _decode(text, at)[1]
+        yield key, at, end
+        at = _gap(text, end).end()
+        if text[at] == ",":
+            at = _gap(text, at + 1).end()
+        index += 1
+
+
+def _find(text: str, at: int, path: tuple[str, ...]) -> tuple[int, int] | None:
+    """Start and end of the value at ``path`` below the value at ``at``; of repeated keys the last counts."""
+    end = at
+    for key in path:
+        found = [(start, end) for name, start, end in _members(text, at) if name == key]
+        if not found:
+            return None
+        at, end = found[-1]
+    return at, end
+
+
+def _elements(text: str, at: int, path: tuple[str, ...]) -> list[int]:
+    """The starts of the elements of the array at ``path``; none if there is no array."""
+    found = _find(text, at, path)
+    if found is None or text[found[0]] != "[":
+        return []
+    return [start for _, start, _ in _members(text, found[0])]
+
+
+def _name(text: str, at: int) -> list[str]:
+    found = _find(text, at, ("name",))
+    name = None if found is None else _decode(text, found[0])[0]
+    return [] if name is None else [str(name)]
+
+
 def _mask_document(text):
     if text is None:
         return None
     try:
-        doc = json.loads(text)
-    except ValueError:
+        json.loads(text)
+    except (ValueError, RecursionError):
         return text
-    if not isinstance(doc, dict) or not isinstance(doc.get("properties"), dict):
-        return text
-    activities = doc["properties"].get("activities")
-    if not isinstance(activities, list):
-        return text
-    touched = False
-    for act in activities:
-        if not isinstance(act, dict):
-            continue
-        tp = act.get("typeProperties")
-        subs = tp.get("activities") if isinstance(tp, dict) else None
-        if not isinstance(subs, list):
-            continue
-        for sub in subs:
-            if not isinstance(sub, dict):
-                continue
+    edits = []
+    for act in _elements(text, _gap(text, 0).end(), ("properties", "activities")):
+        for sub in _elements(text, act, ("typeProperties", "activities")):
             for column, path in MASKED_FIELDS.items():
-                node = sub
-                for key in path[:-1]:
-                    node = node.get(key) if isinstance(node, dict) else None
-                if isinstance(node, dict) and path[-1] in node:
-                    node[path[-1]] = "#{%s_%s_%s}#" % (act.get("name"), sub.get("name"), column)
-                    touched = True
-    if not touched:
-        return text
-    return json.dumps(doc, indent=2, ensure_ascii=False)
+                found = _find(text, sub, path)
+                if found is not None:
+                    name = "_".join([*_name(text, act), *_name(text, sub), column])
+                    edits.append((*found, json.dumps("#{%s}#" % name, ensure_ascii=False)))
+    for start, end, value in sorted(edits, reverse=True):
+        text = text[:start] + value + text[end:]
+    return text
 
 
 def _mask_documents_series(texts: pd.Series) -> pd.Series:
@@ -134,6 +173,15 @@ def _json_string_content(value: Column) -> Column:
     return F.regexp_replace(F.to_json(F.array(value)), r'^\["|"\]\z', "")
 
 
+def parameter_name(activity: Column, subactivity: Column, column: str) -> Column:
+    """The name of a nested activity's setting; a missing activity name is left out."""
+    return F.concat_ws("_", activity, subactivity, F.lit(column))
+
+
+def _placeholder(name: Column) -> Column:
+    return F.concat(F.lit("#{"), name, F.lit("}#"))
+
+
 def activity_values(values: DataFrame) -> DataFrame:
     """(keys, placeholder, value) for every non-null masked column; the last activity wins a repeated name."""
     cols = list(MASKED_FIELDS)
@@ -145,16 +193,14 @@ def activity_values(values: DataFrame) -> DataFrame:
             F.array(
                 *[
                     F.struct(
-                        F.concat(
-                            F.lit("#{"), F.col("activity_name"), F.lit("_"), F.col("subactivity_name"), F.lit(f"_{c}}}#")
-                        ).alias("placeholder"),
+                        _placeholder(parameter_name(F.col("activity_name"), F.col("subactivity_name"), c)).alias("placeholder"),
                         F.col(c).alias("value"),
                     )
                     for c in cols
                 ]
             )
         ).alias("kv"),
-    ).where(F.col("kv.value").isNotNull() & F.col("kv.placeholder").isNotNull())
+    ).where(F.col("kv.value").isNotNull())
     return long.groupBy(*KEYS, F.col("kv.placeholder").alias("placeholder")).agg(
         F.max_by("kv.value", F.struct("activity_index", "subactivity_index")).alias("value")
     )
@@ -193,29 +239,32 @@ def _activities_of(text: Column) -> Column:
     return F.flatten(F.transform(acts, subs))
 
 
-def fill_text(text: Column, original: Column) -> Column:
-    """A masked pipeline text with the values of ``original`` (the unmasked text) put back.
+def parameters_of(text: Column) -> Column:
+    """Array of (position, name, value) of a pipeline text's non-null settings; activities count from 1."""
 
-    Placeholders are replaced literally, values escaped as JSON string
-    content; of activities sharing names the one with the greatest indexes
-    wins, so the fold runs from the last activity to the first.
-    """
-    pairs = F.flatten(
-        F.transform(
-            F.reverse(_activities_of(original)),
-            lambda r: F.array(
-                *[
-                    F.struct(
-                        F.concat(F.lit("#{"), r["activity_name"], F.lit("_"), r["subactivity_name"], F.lit(f"_{c}}}#")).alias("placeholder"),
-                        _json_string_content(r[c]).alias("escaped"),
-                    )
-                    for c in MASKED_FIELDS
-                ]
-            ),
+    def settings(r: Column, i: Column) -> Column:
+        return F.array(
+            *[
+                F.struct(
+                    (i + 1).alias("position"),
+                    parameter_name(r["activity_name"], r["subactivity_name"], c).alias("name"),
+                    r[c].alias("value"),
+                )
+                for c in MASKED_FIELDS
+            ]
         )
+
+    return F.filter(F.flatten(F.transform(_activities_of(text), settings)), lambda p: p["value"].isNotNull())
+
+
+def fill_text(text: Column, values: Column) -> Column:
+    """A masked pipeline text with ``values``, an array of (name, value), put in as JSON string content.
+
+    Of repeated names the last one counts, so the fold runs from the last value to the first.
+    """
+    return F.aggregate(
+        F.reverse(values), text, lambda acc, p: F.replace(acc, _placeholder(p["name"]), _json_string_content(p["value"]))
     )
-    pairs = F.filter(pairs, lambda p: p["placeholder"].isNotNull() & p["escaped"].isNotNull())
-    return F.aggregate(pairs, text, lambda acc, p: F.replace(acc, p["placeholder"], p["escaped"]))
 
 
 def mask_text(text: Column) -> Column:

@@ -61,11 +61,26 @@ def run_mask_repository_parameters(spark: SparkSession, root: str, output: str)
     return {"tree": f"{output}/tree", "parameter_inventory": f"{output}/parameter_inventory"}
 
 
-def run_fill_repository_parameters(spark: SparkSession, templated_root: str, root: str, output: str) -> DataFrame:
-    """Fill a stored templated tree (a repo_files table under ``templated_root``) and write it under ``output``."""
+def run_fill_repository_parameters(spark: SparkSession, templated_root: str, values: DataFrame, output: str) -> str:
+    """Fill a stored templated tree (a repo_files table under ``templated_root``) from a table of values; write it."""
     from tenantkit.sources.file_tree import write_file_tree
 
-    templated = tables.repo_files(spark, templated_root)
-    filled = parameters.fill_repository_parameters(templated, tables.repo_files(spark, root)).cache()
+    filled = parameters.fill_repository_parameters(tables.repo_files(spark, templated_root), values)
     write_file_tree(filled.selectExpr("concat(branch, '/', item_path) AS item_path", "path", "content"), output)
-    return filled
+    return output
+
+
+def release_repository(spark: SparkSession, root: str) -> DataFrame:
+    """Every repository branch filled with the values supplied for the environment it is released to."""
+    return parameters.release_repository(tables.repo_files(spark, root), tables.read_table(spark, root, "environment_values"))
+
+
+def run_release_repository(spark: SparkSession, root: str, output: str) -> dict[str, str]:
+    """Store the released files, write each branch's tree from them, and list the placeholders left without a value."""
+    from tenantkit.sources.file_tree import write_file_tree
+
+    release_repository(spark, root).write.mode("overwrite").parquet(f"{output}/files")
+    released = spark.read.parquet(f"{output}/files")
+    write_file_tree(released.selectExpr("concat(branch, '/', item_path) AS item_path", "path", "content"), f"{output}/tree")
+    parameters.unfilled_placeholders(released).write.mode("overwrite").parquet(f"{output}/unfilled")
+    return {name: f"{output}/{name}" for name in ("files", "tree", "unfilled")}

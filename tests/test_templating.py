@@ -185,11 +185,59 @@ def test_repository_mask_is_idempotent_and_fill_restores(spark):
     changed = {(row.item_path, row.path) for row in masked.where("changed").collect()}
     assert ("p/Flow.Dataflow", "other.txt") not in changed
     assert ("p/Bin.Notebook", "notebook-content.py") not in changed
-    filled = parameters.fill_repository_parameters(masked.select("branch", "item_path", "path", "content"), r)
+    filled = parameters.fill_repository_parameters(masked.select("branch", "item_path", "path", "content"), parameters.parameter_inventory(r))
     by_key = {(x.item_path, x.path): x.content for x in filled.collect()}
     assert by_key[("p/M.SemanticModel", "definition/expressions.tmdl")] == TMDL.encode()
     assert by_key[("p/Flow.Dataflow", "mashup.pq")] == MASHUP.encode()
-    assert json.loads(by_key[("p/Pipe.DataPipeline", "pipeline-content.json")]) == json.loads(PIPELINE)
+    assert by_key[("p/Pipe.DataPipeline", "pipeline-content.json")] == PIPELINE.encode()
+
+
+def test_masking_changes_only_the_values_of_a_pipeline():
+    # Made up for the test: odd layout, an escaped letter, a setting that is already a placeholder.
+    text = (
+        '{ "note":"\\u00eb",\n"properties":{"activities":[{"name":"A","typeProperties":{"activities":[ {"name":"B","typeProperties":'
+        '{"source":{"datasetSettings":{"typeProperties":{"database" : "%s"}}}}}, 7]}}, null]}}'
+    )
+    masked = text % "#{A_B_source_database}#"
+    assert pipelines._mask_document(text % "db") == masked
+    assert pipelines._mask_document(masked) == masked
+    assert pipelines._mask_document("[1, {}]") == "[1, {}]"
+    assert pipelines._mask_document("7") == "7"
+
+
+def test_release_fills_templates_with_the_values_of_the_branch_environment(spark):
+    # Templates and values made up for the test.
+    template = 'expression Host = "#{Host}#" meta []\nexpression Base = "#{Base}#" meta []\n'
+    item, path = "p/M.SemanticModel", "definition/expressions.tmdl"
+    rows = [(b, item, path, bytearray(template.encode())) for b in ("main", "dev", "feature/x")] + [
+        ("main", item, "notes.txt", bytearray(b"#{Host}#")),
+        ("main", "p/N.Notebook", "notebook-content.py", bytearray(b'n = "#{N_n}#"\ns = "#{N_s}#"\n')),
+    ]
+    files = spark.createDataFrame(rows, "branch string, item_path string, path string, content binary")
+    values = spark.createDataFrame(
+        [
+            (1, "PRD", item, "model", "Host", "old", None),
+            (2, "PRD", item, "model", "Host", "#{Base}# $1", None),
+            (3, "PRD", item, "model", "Base", "b", None),
+            (4, "DEV", item, "model", "Host", "dev", None),
+            (5, "DEV", item, "model", "Base", "lost", None),
+            (6, "DEV", item, "model", "Base", None, None),
+            (7, "PRD", "p/N.Notebook", "notebook", "n", "5", "numeric"),
+            (8, "PRD", "p/N.Notebook", "notebook", "s", "text", None),
+        ],
+        "ord long, environment string, item_path string, kind string, name string, value string, parameter_type string",
+    )
+    released = parameters.release_repository(files, values)
+    found = {(r.branch, r.path): (r.environment, bytes(r.content).decode(), r.changed, r.unfilled) for r in released.collect()}
+    assert found == {
+        ("main", path): ("PRD", 'expression Host = "#{Base}# $1" meta []\nexpression Base = "b" meta []\n', True, 1),
+        ("dev", path): ("DEV", 'expression Host = "dev" meta []\nexpression Base = "#{Base}#" meta []\n', True, 1),
+        ("feature/x", path): (None, template, False, 2),
+        ("main", "notes.txt"): ("PRD", "#{Host}#", False, 0),
+        ("main", "notebook-content.py"): ("PRD", 'n = 5\ns = "text"\n', True, 0),
+    }
+    left = {(r.branch, r.placeholder) for r in parameters.unfilled_placeholders(released).collect()}
+    assert left == {("main", "#{Base}#"), ("dev", "#{Base}#"), ("feature/x", "#{Host}#"), ("feature/x", "#{Base}#")}
 
 
 def test_parameter_inventory_kinds(spark):
