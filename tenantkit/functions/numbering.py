@@ -7,8 +7,8 @@ partition holds the partition sizes; its running sum is each partition's
 offset. That table is as small as the partition count, so it is broadcast.
 
 Range boundaries come from sampling, so the tagged rows are materialized
-once (a reliable checkpoint into the session's checkpoint folder, or a cache
-when none is set) and both the sizes and the numbering read that copy.
+once, by a checkpoint on storage that all nodes share, and both the sizes and
+the numbering read that copy.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantkit.session import checkpoint_dir
+from tenantkit.session import require_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -33,11 +33,8 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str, partiti
         F.shiftright(F.col("__mid"), 33).alias("__part"),
         F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)).alias("__local"),
     )
-    if checkpoint_dir(spark) is not None:
-        tagged = tagged.checkpoint(eager=True)
-    else:
-        tagged = tagged.cache()
-        tagged.count()
+    require_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
         "__part",

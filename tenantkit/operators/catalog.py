@@ -212,13 +212,16 @@ def _role_allowed(scope: Column, role: Column) -> Column:
     return F.coalesce(allowed, F.lit(False))
 
 
-def validate_roles(role_assignments: DataFrame) -> DataFrame:
-    """Each assignment with the reasons it is not allowed for its scope (empty when valid)."""
+def role_faults() -> Column:
+    """The reasons why a role assignment is not allowed for its scope; empty when valid."""
     bad_type = ~F.coalesce(F.col("principal.type").isin(PRINCIPAL_TYPES), F.lit(False))
     bad_role = ~_role_allowed(F.col("scope"), F.col("role"))
-    reasons = F.array_compact(
-        F.array(F.when(bad_type, F.lit("bad_type")), F.when(bad_role, F.lit("bad_role")))
-    )
+    return F.array_compact(F.array(F.when(bad_type, F.lit("bad_type")), F.when(bad_role, F.lit("bad_role"))))
+
+
+def validate_roles(role_assignments: DataFrame) -> DataFrame:
+    """Each assignment with the reasons it is not allowed for its scope (empty when valid)."""
+    reasons = role_faults()
     return role_assignments.select(
         "ord",
         "scope",

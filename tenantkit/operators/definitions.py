@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantkit.functions.encoding import from_base64, is_base64, to_base64
-from tenantkit.functions.paths import matches_any_glob
+from tenantkit.functions.paths import matches_any_glob, unsafe_path
 
 # Files the service keeps per user or as caches, never uploaded by default.
 DEFAULT_EXCLUDE_PATTERNS = (
@@ -68,11 +68,6 @@ def parts_array(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def unsafe_path(path: Column) -> Column:
-    """Absolute paths and paths with a '..' segment, which would escape an output root."""
-    return path.startswith("/") | F.array_contains(F.split(path, "/", -1), "..")
-
-
 def unpack_definitions(items: DataFrame, definitions: DataFrame) -> DataFrame:
     """One row per part of each item's stored definition, decoded.
 

@@ -26,7 +26,7 @@ def run_export_definitions(spark: SparkSession, root: str, output: str) -> DataF
     without a definition are reported in the returned rows. Rerunning writes
     the same bytes to the same files.
     """
-    rows = export_definitions(spark, root).cache()
+    rows = export_definitions(spark, root)
     write_file_tree(rows.where(F.col("status") == "written"), output)
     return rows
 
@@ -41,7 +41,7 @@ def export_templated_definitions(spark: SparkSession, root: str) -> DataFrame:
 def run_export_templated_definitions(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Write the templated tree under ``output/tree`` and the inventory beside it."""
     a, f, d = tables.artifacts(spark, root), tables.folders(spark, root), tables.item_definitions(spark, root)
-    rows = exports.export_templated_definitions(a, f, d).cache()
+    rows = exports.export_templated_definitions(a, f, d)
     write_file_tree(rows.where(F.col("status") == "written"), f"{output}/tree")
     exports.export_inventory(a, f, d).withColumnRenamed("branch", "item_id").write.mode("overwrite").parquet(
         f"{output}/parameter_inventory"
@@ -58,7 +58,7 @@ def export_tenant_config(spark: SparkSession, root: str) -> DataFrame:
 
 def run_export_tenant_config(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Write ``<output>/<workspace_id>/config.json`` for every workspace."""
-    docs = export_tenant_config(spark, root).cache()
+    docs = export_tenant_config(spark, root)
     write_file_tree(
         docs.select(
             F.col("workspace_id").alias("item_path"),
@@ -86,7 +86,7 @@ def run_export_lakehouse_metadata(spark: SparkSession, root: str, output: str, s
     """Write the three files of every lakehouse under ``<output>/<workspaceId>/<item_path>``."""
     rows = exports.lakehouse_metadata(
         tables.artifacts(spark, root), tables.folders(spark, root), tables.shortcuts(spark, root), schema_url
-    ).cache()
+    )
     write_file_tree(
         rows.select(
             F.concat("workspaceId", F.lit("/"), "item_path").alias("item_path"),

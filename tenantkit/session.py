@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +42,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
     return None
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, for jobs that are only right when a lost executor loses none of their rows.
+
+    Without one, a session on a single machine gets a temporary folder; a
+    cluster session raises, since its nodes share no disk.
+    """
+    if checkpoint_dir(spark) is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes of the cluster share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shared-"))
+    return checkpoint_dir(spark)

@@ -1,58 +1,63 @@
-"""Definition file trees on a shared file system: write from executors, read as a table.
+"""Definition file trees on shared storage: write from executors, read as a table.
 
 ``write_file_tree`` writes each row's bytes to ``<root>/<item_path>/<path>``
-from the executors (``foreachPartition``); a file is written to a temporary
-name beside its target and renamed into place, so a retried task or a rerun
-leaves the same bytes. Absolute paths and paths with a ``..`` segment are
-refused, so nothing lands outside the root.
-
-``read_file_tree`` is a Python data source that lists the tree on the driver
-(names only) and reads file bytes in parallel tasks, one group of item
-directories per partition. Unlike Spark's ``binaryFile`` source it keeps
-dot-files such as ``.platform`` and empty files.
+from the executors; a file is written under ``<root>/.writing`` and moved into
+place, so a retried task or a rerun leaves the same bytes. Absolute paths and
+paths with a ``..`` segment are refused and returned, so nothing lands outside
+the root and no file is skipped unnoticed.
+
+``read_file_tree`` is a Python data source that lists the tree's folders on the
+driver and reads file bytes in parallel tasks, one group of item directories
+per partition. Unlike Spark's ``binaryFile`` source it keeps dot-files such as
+``.platform`` and empty files.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tenantkit.functions.paths import unsafe_path
 from tenantkit.functions.shipping import ship_by_value
+from tenantkit.sources.storage import file_system
 
 TREE_SCHEMA = "item_path string, path string, content binary"
+WRITING = ".writing"
 
 
-def _safe_parts(rel: str) -> list[str] | None:
-    if rel is None or rel == "" or rel.startswith(("/", "\\")) or (len(rel) > 1 and rel[1] == ":"):
-        return None
-    parts = rel.replace("\\", "/").split("/")
-    if any(p in ("..", "") for p in parts):
-        return None
-    return parts
+def _write_rows(root: str, rows: Iterable[Row]) -> None:
+    storage, base = file_system(root)
+    for row in rows:
+        target = f"{base}/{row['item_path']}/{row['path']}"
+        unfinished = f"{base}/{WRITING}/{uuid.uuid4().hex}"
+        with storage.open_output_stream(unfinished) as out:
+            out.write(bytes(row["content"]))
+        storage.create_dir(target.rpartition("/")[0], recursive=True)
+        storage.move(unfinished, target)
 
 
-def _write_rows(root: str, rows) -> None:
-    for row in rows:
-        item = _safe_parts(row["item_path"])
-        rel = _safe_parts(row["path"])
-        if item is None or rel is None or row["content"] is None:
-            continue
-        target = os.path.join(root, *item, *rel)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "wb") as fh:
-            fh.write(bytes(row["content"]))
-        os.replace(tmp, target)
+def _refused() -> Column:
+    """True for rows that cannot be written below the root: an unsafe or missing path, or no content."""
+    item, path = F.col("item_path"), F.col("path")
+    unsafe = unsafe_path(item) | unsafe_path(path) | (item == "") | (path == "") | path.endswith("/")
+    return F.coalesce(unsafe, F.lit(True)) | F.col("content").isNull()
+
 
+def write_file_tree(files: DataFrame, root: str) -> DataFrame:
+    """Write (item_path, path, content) rows under ``root``, a folder or URI that all executors reach.
 
-def write_file_tree(files: DataFrame, root: str) -> None:
-    """Write (item_path, path, content) rows under ``root`` on a file system all executors share."""
-    os.makedirs(root, exist_ok=True)
-    target = os.path.abspath(root)
-    files.select("item_path", "path", "content").foreachPartition(lambda rows: _write_rows(target, rows))
+    Returns the item_path and path of the refused rows.
+    """
+    storage, base = file_system(root)
+    storage.create_dir(f"{base}/{WRITING}", recursive=True)
+    rows = files.select("item_path", "path", "content")
+    rows.where(~_refused()).foreachPartition(lambda part: _write_rows(root, part))
+    return rows.where(_refused()).select("item_path", "path")
 
 
 def _is_item_dir(name: str, types: tuple[str, ...]) -> bool:
@@ -72,12 +77,16 @@ class _TreeReader(DataSourceReader):
         self.per_partition = per_partition
 
     def _item_dirs(self) -> list[str]:
-        found = []
-        for current, dirs, _files in os.walk(self.root):
-            rel = os.path.relpath(current, self.root)
-            if rel != "." and _is_item_dir(os.path.basename(current), self.types):
-                found.append(rel.replace(os.sep, "/"))
-                dirs[:] = []
+        storage, base = file_system(self.root)
+        found, open_dirs = [], [base]
+        while open_dirs:
+            for entry in storage.get_file_info(fs.FileSelector(open_dirs.pop())):
+                if entry.type != fs.FileType.Directory or entry.path == f"{base}/{WRITING}":
+                    continue
+                if _is_item_dir(entry.base_name, self.types):
+                    found.append(entry.path[len(base) + 1 :])
+                else:
+                    open_dirs.append(entry.path)
         return sorted(found)
 
     def partitions(self):
@@ -88,14 +97,13 @@ class _TreeReader(DataSourceReader):
         ]
 
     def read(self, partition):
+        storage, base = file_system(partition.root)
         for item in partition.item_dirs:
-            base = os.path.join(partition.root, *item.split("/"))
-            for current, _dirs, files in os.walk(base):
-                for name in files:
-                    full = os.path.join(current, name)
-                    rel = os.path.relpath(full, base).replace(os.sep, "/")
-                    with open(full, "rb") as fh:
-                        yield (item, rel, fh.read())
+            folder = f"{base}/{item}"
+            for entry in storage.get_file_info(fs.FileSelector(folder, recursive=True)):
+                if entry.type == fs.FileType.File:
+                    with storage.open_input_stream(entry.path) as source:
+                        yield (item, entry.path[len(folder) + 1 :], source.read())
 
 
 class FileTreeDataSource(DataSource):
@@ -122,7 +130,7 @@ def read_file_tree(spark: SparkSession, root: str, types: list[str], items_per_p
         spark.read.format("definition_tree")
         .option("types", ",".join(types))
         .option("itemsPerPartition", str(items_per_partition))
-        .load(os.path.abspath(root))
+        .load(root)
     )
 
 

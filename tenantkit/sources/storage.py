@@ -1,13 +1,19 @@
-"""Driver-side checks on shared storage through Spark's Hadoop file-system client.
+"""Access to shared storage beyond Spark's own readers and writers.
 
-Works for every scheme the cluster's Hadoop configuration knows (a local or
-mounted folder, HDFS, object stores), unlike Python's ``os`` module.
+Checks on the driver go through Spark's Hadoop file-system client. Tasks that
+write files of their own format use Arrow's file systems. Both work for
+mounted folders, HDFS and object stores, unlike Python's ``os`` module.
 """
 
 from __future__ import annotations
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from tenantkit.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -40,3 +46,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+def file_system(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system of a folder or folder URI, and the folder's path there."""
+    if folder.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), "/" + folder[len("file:") :].strip("/")
+    if "://" not in folder:
+        return arrow_fs.LocalFileSystem(), folder.rstrip("/")
+    return arrow_fs.FileSystem.from_uri(folder.rstrip("/"))

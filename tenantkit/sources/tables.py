@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "workspaces",
+    "deleted_workspaces",
     "folders",
     "artifacts",
     "role_assignments",
     "shortcuts",
     "item_definitions",
     "repo_files",
+    "environment_values",
     "run_history",
     "status_events",
     "model_metadata",

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = (
-    "workspaces folders artifacts role_assignments shortcuts item_definitions repo_files run_history "
+    "workspaces deleted_workspaces folders artifacts role_assignments shortcuts item_definitions repo_files run_history "
     "status_events model_metadata listing_pages catalog_changes"
 ).split()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenantkit.operators import hierarchy
 from tenantkit.plans import catalog, changes, exports, repository, templates
 from tenantkit.sources import json_documents, tables
-from tenantkit.sources.file_tree import write_file_tree
+from tenantkit.sources.file_tree import read_file_tree, write_file_tree
 
 
 def _digest(root):
@@ -121,3 +121,16 @@ def test_refresh_rewrites_only_selected_partitions(spark, sf001):
     for directory, modified in after.items():
         changed = modified != before[directory]
         assert changed == any(directory.endswith(p) for p in picked), directory
+
+
+def test_tree_writer_keeps_odd_names_and_returns_refused_files(spark):
+    # File names made up for the test.
+    root = tempfile.mkdtemp(prefix="tree-", dir="/tmp")
+    names = ["a/b.txt", "c:d.txt", "e\\f.txt", ".platform", "Ärger .txt", "../escape.txt", "/abs.txt", "x/../y.txt", None]
+    files = spark.createDataFrame([("p/N.Notebook", n, bytearray(b"x")) for n in names] + [("p/N.Notebook", "empty", bytearray())],
+                                  "item_path string, path string, content binary")
+    for _ in range(2):
+        refused = write_file_tree(files, root)
+        assert {r.path for r in refused.collect()} == {"../escape.txt", "/abs.txt", "x/../y.txt", None}
+    back = {(r.item_path, r.path): bytes(r.content) for r in read_file_tree(spark, f"file://{root}", ["Notebook"]).collect()}
+    assert back == {("p/N.Notebook", n): b"x" for n in names[:5]} | {("p/N.Notebook", "empty"): b""}
