@@ -179,7 +179,7 @@ def test_repository_shortcut_requests(spark):
     got = [(r.request_no, r.lakehouseId, r.name, r.target_type, json.loads(r.target_json)) for r in
            shortcut_requests_from_repository(files, plan).orderBy("request_no").collect()]
     assert got == [
-        (1, "lh1", "s1", "OneLake", {"type": "OneLake", "oneLake": {"workspaceId": "wt", "itemId": "x"}}),
+        (1, "lh1", "s1", "OneLake", {"type": "OneLake", "oneLake": {"workspaceId": "wt", "itemId": "x", "artifactType": "Lakehouse"}}),
         (2, "lh1", "s2", "AdlsGen2", {"type": "AdlsGen2", "adlsGen2": {"location": "https://acct", "subpath": "/c"}}),
     ]
     merged = shortcuts.merge_shortcuts(
