@@ -1,19 +1,20 @@
 """Token ids of texts, by a tokenizer file of the tokenizers library.
 
 Byte-level BPE as in GPT-2 never merges across the blank before a word or
-across a single line feed, so a text's ids are those of its pieces in turn.
-Each distinct piece is encoded once and kept, which is several times faster
-than encoding whole texts.
+across the line feed before one, so a text's ids are those of its pieces in
+turn. Each distinct piece is encoded once and kept, which is several times
+faster than encoding whole texts.
 """
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from pathlib import Path
 
-import numpy as np
 import tokenizers
 from tokenizers import Tokenizer
 
@@ -23,55 +24,63 @@ ship_by_value(__name__)
 
 END = (0).to_bytes(4, "little")  # the id that ends each document
 _KEPT_BYTES = 224 << 20
-_AT_ONCE = 32
+_MARKS = ".,;:!?%&*#$"  # after a word, a run of these is a piece of its own
+# Byte-level vocabularies write blanks and unprintable bytes as the characters from 256 on.
+_UNPRINTABLE = [b for b in range(256) if b == 32 or not chr(b).isprintable()]
+_WRITTEN = {b: chr(256 + k) for k, b in enumerate(_UNPRINTABLE)}
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; the strings of special tokens are ordinary text.
 
-    ``tokenizer`` is the content of a tokenizer file whose pre-tokenizer
-    attaches a single blank to the word after it and has a token for the line
-    feed, as GPT-2's does.
+    ``tokenizer`` is the content of a tokenizer file with the pre-tokenizer of
+    GPT-2: it parts letters from punctuation, and attaches a single blank to
+    the word after it.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._merge = self._tokenizer.model.tokenize
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._wide_gap = re.compile(r"\s (?!\S)").search
-        self._split = re.compile(r" (?=\S)").split
-        (self._feed,) = self._encode(["\n"])[0]
-        self._known: dict[str, bytes] = {}  # the ids of a blank and the word
+        self._wide_gap = re.compile(r"\s[ \n](?!\S)").search
+        self._split = re.compile(r" (?=\n?\S)").split
+        self._set_off_lines = re.compile(r"\n(?=\S)").sub
+        self._known: dict[str, bytes] = {}  # the ids of a word with the blank or line feed before it
+        self._marks = {"": b""}
         self._bytes = 0
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _encode(self, texts: list[str]) -> list[bytes]:
         # The setting slows encoding down, and matters only where such a string occurs.
         self._tokenizer.encode_special_tokens = any(s in t for t in texts for s in self._special)
-        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _words(self, text: str) -> list[str]:
-        """``text`` cut at the blanks that belong to the word after them."""
-        return self._split(text) if self._wide_gap(text) else text.split(" ")
+        """``text`` cut before each word: blanks are left out, line feeds start the word."""
+        if self._wide_gap(text):  # longer white space is a piece of its own but for its last character
+            return self._split(self._set_off_lines(" \n", text))
+        return text.replace("\n", " \n").split(" ")
 
     def _learn(self, words: set[str]) -> None:
         if self._bytes > _KEPT_BYTES:  # frequent words are among those met first
             self._known = dict(islice(self._known.items(), len(self._known) // 2))
             self._bytes //= 2
-        # Words whose only white space is single line feeds between characters are encoded together, a line each.
-        lines, others = [], []
+        others = []
         for word in words - self._known.keys():
-            (lines if word and "\n".join(word.split()) == word else others).append(word)
-        for word, ids in zip(others, self._encode([" " + w for w in others]), strict=True):
-            self._known[word] = ids.tobytes()
-            self._bytes += len(word) + 4 * len(ids) + 150
-        groups = [lines[k : k + _AT_ONCE] for k in range(0, len(lines), _AT_ONCE)]
-        for group, ids in zip(groups, self._encode([" " + "\n ".join(g) for g in groups]), strict=True):
-            data, start, feeds = ids.tobytes(), 0, -1
-            ends = [*(4 * np.flatnonzero(ids == self._feed)).tolist(), len(data)]
-            for word in group:
-                feeds += word.count("\n") + 1
-                self._known[word] = data[start : ends[feeds]]
-                start = ends[feeds] + 4
-            self._bytes += len(data) + 160 * len(group)
+            letters = word.rstrip(_MARKS)
+            # Latin letters alone are surely one piece, which needs no pre-tokenizer.
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+                marks = word[len(letters) :]
+                if marks not in self._marks:
+                    self._marks[marks] = self._encode([marks])[0]
+                written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_WRITTEN)
+                ids = array("I", [t.id for t in self._merge(_WRITTEN[32] + written)]).tobytes()
+                self._known[word] = ids + self._marks[marks]
+                self._bytes += len(word) + len(ids) + 150
+            else:
+                others.append(word)
+        for word, ids in zip(others, self._encode([w if w.startswith("\n") else " " + w for w in others]), strict=True):
+            self._known[word] = ids
+            self._bytes += len(word) + len(ids) + 150
 
     def __call__(self, texts: Sequence[str | None], at_once: int = 256) -> Iterator[bytes]:
         """The ids of each text in turn, an end id last; a null text counts as empty."""
@@ -80,7 +89,7 @@ class TextEncoder:
             heads = self._encode([words.pop(0) for words in split])
             self._learn(set().union(*split))
             for head, words in zip(heads, split, strict=True):
-                yield head.tobytes() + b"".join(map(self._known.__getitem__, words)) + END
+                yield head + b"".join(map(self._known.__getitem__, words)) + END
 
 
 def worker_encoder(tokenizer: str) -> TextEncoder:
@@ -91,6 +100,7 @@ def worker_encoder(tokenizer: str) -> TextEncoder:
     """
     kept = getattr(tokenizers, "_tenantkit_encoder", None)
     if kept is None or kept[0] != tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         kept = (tokenizer, TextEncoder(tokenizer))
         tokenizers._tenantkit_encoder = kept
     return kept[1]
