@@ -68,6 +68,12 @@ def parts_array(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def first_parts(parts: Column) -> Column:
+    """A definition's parts without those whose path an earlier part has."""
+    paths = F.transform(parts, lambda p: F.struct(p["path"].alias("path")))
+    return F.filter(parts, lambda p, i: F.array_position(paths, F.struct(p["path"].alias("path"))) == i + 1)
+
+
 def unpack_definitions(items: DataFrame, definitions: DataFrame) -> DataFrame:
     """One row per part of each item's stored definition, decoded.
 
@@ -77,38 +83,29 @@ def unpack_definitions(items: DataFrame, definitions: DataFrame) -> DataFrame:
     repeated part path keeps the first. Unsafe paths are 'rejected_path', bad
     payloads 'bad_payload'; content is set only for 'written' rows.
     """
-    d = definitions.select(F.col("id").alias("item_id"), "parts")
-    joined = items.join(d, "item_id", "left")
-    has_parts = F.coalesce(F.size("parts") > 0, F.lit(False))
-    empty = joined.where(~has_parts).select(
+    stored = definitions.select(F.col("id").alias("item_id"), first_parts(F.col("parts")).alias("parts"))
+    rows = items.join(stored, "item_id", "left").select(
         "item_id",
         "workspaceId",
         "item_path",
-        F.lit(None).cast("string").alias("path"),
-        F.lit(None).cast("binary").alias("content"),
-        F.lit("no_definition").alias("status"),
-    )
-    exploded = joined.where(has_parts).select(
-        "item_id", "workspaceId", "item_path", F.posexplode("parts").alias("pos", "part")
-    )
-    first = exploded.groupBy("item_id", "workspaceId", "item_path", F.col("part.path").alias("path")).agg(
-        F.min_by("part", "pos").alias("part")
+        F.coalesce(F.size("parts") > 0, F.lit(False)).alias("has_parts"),
+        F.explode_outer("parts").alias("part"),
     )
-    payload = F.col("part.payload")
+    path, payload = F.col("part.path"), F.col("part.payload")
     status = (
-        F.when(F.col("path").isNull() | unsafe_path(F.col("path")), F.lit("rejected_path"))
+        F.when(~F.col("has_parts"), F.lit("no_definition"))
+        .when(path.isNull() | unsafe_path(path), F.lit("rejected_path"))
         .when(payload.isNull() | ~is_base64(payload), F.lit("bad_payload"))
         .otherwise(F.lit("written"))
     )
-    parts = first.select(
+    return rows.select(
         "item_id",
         "workspaceId",
         "item_path",
-        "path",
+        path.alias("path"),
         F.when(status == "written", from_base64(payload)).alias("content"),
         status.alias("status"),
     )
-    return parts.unionByName(empty)
 
 
 def render_manifests(artifacts: DataFrame, schema_url: str) -> DataFrame:
@@ -155,21 +152,18 @@ def definition_drift(pairs: DataFrame, repo_parts: DataFrame, service_parts: Dat
 
     ``pairs`` has (branch, item_path, item_id); ``repo_parts`` (branch,
     item_path, path, content); ``service_parts`` (item_id, path, content,
-    ok) where ``ok`` is false for a payload that did not decode.
+    ok) where ``ok`` is false for a payload that did not decode, which counts
+    as changed. Contents are compared by their SHA-256, so only that is shuffled.
     """
-    repo = pairs.join(repo_parts, ["branch", "item_path"]).select(
-        "branch", "item_path", "item_id", "path", F.col("content").alias("repo_content")
-    )
-    service = pairs.join(service_parts, "item_id").select(
-        "branch", "item_path", "item_id", "path", F.col("content").alias("svc_content"), "ok"
-    )
+    repo = pairs.join(repo_parts.select("branch", "item_path", "path", F.sha2("content", 256).alias("repo_hash")), ["branch", "item_path"])
+    stored = service_parts.select("item_id", "path", F.sha2("content", 256).alias("stored_hash"), "ok")
+    service = pairs.join(stored.dropDuplicates(["item_id", "path"]), "item_id")
     both = repo.join(service, ["branch", "item_path", "item_id", "path"], "full_outer")
-    in_repo = F.col("repo_content").isNotNull()
-    in_svc = F.col("ok").isNotNull()
     state = (
-        F.when(in_repo & ~in_svc, F.lit("repo_only"))
-        .when(~in_repo & in_svc, F.lit("service_only"))
-        .when(F.col("ok") & (F.col("repo_content") == F.col("svc_content")), F.lit("same"))
+        F.when(~F.col("ok"), F.lit("changed"))
+        .when(F.col("ok").isNull(), F.lit("repo_only"))
+        .when(F.col("repo_hash").isNull(), F.lit("service_only"))
+        .when(F.col("repo_hash") == F.col("stored_hash"), F.lit("same"))
         .otherwise(F.lit("changed"))
     )
     return both.select("branch", "item_path", "item_id", "path", state.alias("state"))

@@ -35,26 +35,13 @@ def export_definitions(artifacts: DataFrame, folders: DataFrame, item_definition
 def export_templated_definitions(artifacts: DataFrame, folders: DataFrame, item_definitions: DataFrame) -> DataFrame:
     """Exported parts with environment-specific values already replaced by placeholders.
 
-    Each item is masked on its own (keyed by item id), so two items exported
-    to the same path never share parameters.
+    Each file's parameters come from its own text, so the mask is part of the
+    export's projection.
     """
     exported = export_definitions(artifacts, folders, item_definitions)
-    written = exported.where(F.col("status") == "written").select(
-        F.col("item_id").alias("branch"), "item_path", "path", "content"
-    )
-    masked = parameters.mask_repository_parameters(written).select(
-        F.col("branch").alias("item_id"), "item_path", "path", F.col("content").alias("masked"), "changed"
-    )
-    out = exported.join(masked, ["item_id", "item_path", "path"], "left")
-    return out.select(
-        "item_id",
-        "workspaceId",
-        "item_path",
-        "path",
-        F.coalesce(F.col("masked"), F.col("content")).alias("content"),
-        "status",
-        F.coalesce(F.col("changed"), F.lit(False)).alias("changed"),
-    )
+    keys = ["item_id", "workspaceId", "item_path", "path", "status"]
+    masked = parameters.mask_repository_parameters(exported, keys)
+    return masked.select(*keys[:-1], "content", "status", F.coalesce("changed", F.lit(False)).alias("changed"))
 
 
 def export_inventory(artifacts: DataFrame, folders: DataFrame, item_definitions: DataFrame) -> DataFrame:
@@ -114,11 +101,12 @@ def lakehouse_metadata(artifacts: DataFrame, folders: DataFrame, shortcut_rows:
     lakes = catalog.exclude_staging(artifacts).where(F.col("type") == "Lakehouse").select(
         F.col("id").alias("lakehouse_id")
     )
-    paths = hierarchy.export_paths(artifacts, hierarchy.folder_paths(folders)).select(
+    lakehouses = artifacts.where(F.col("type") == "Lakehouse")
+    paths = hierarchy.export_paths(lakehouses, hierarchy.folder_paths(folders)).select(
         F.col("id").alias("lakehouse_id"), "workspaceId", F.col("path").alias("item_path")
     )
     base = lakes.join(paths, "lakehouse_id")
-    manifests = definitions.render_manifests(artifacts, schema_url).select(
+    manifests = definitions.render_manifests(lakehouses, schema_url).select(
         F.col("id").alias("lakehouse_id"), F.col("document").alias("manifest")
     )
     entries = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenantkit.functions.encoding import from_base64, is_base64
 from tenantkit.functions.text import utf8_or_null
 from tenantkit.operators import dataflows, pipelines, reports
+from tenantkit.operators.definitions import first_parts
 
 
 def destination_lineage(repo_files: DataFrame, artifacts: DataFrame) -> DataFrame:
@@ -52,12 +53,11 @@ def destination_lineage(repo_files: DataFrame, artifacts: DataFrame) -> DataFram
 
 def stored_parts(item_definitions: DataFrame) -> DataFrame:
     """Decoded parts of stored definitions: (item_id, path, content, ok); the first of a repeated path wins."""
-    exploded = item_definitions.select(F.col("id").alias("item_id"), F.posexplode("parts").alias("pos", "part"))
-    first = exploded.groupBy("item_id", F.col("part.path").alias("path")).agg(F.min_by("part", "pos").alias("part"))
+    parts = item_definitions.select(F.col("id").alias("item_id"), F.explode(first_parts(F.col("parts"))).alias("part"))
     payload = F.col("part.payload")
     ok = F.coalesce(is_base64(payload), F.lit(False))
-    return first.where(F.col("path").isNotNull()).select(
-        "item_id", "path", F.when(ok, from_base64(payload)).alias("content"), ok.alias("ok")
+    return parts.where(F.col("part.path").isNotNull()).select(
+        "item_id", "part.path", F.when(ok, from_base64(payload)).alias("content"), ok.alias("ok")
     )
 
 
@@ -74,7 +74,8 @@ def report_bindings(repo_files: DataFrame, item_definitions: DataFrame, artifact
         mid.alias("model_id"),
     )
     report_ids = artifacts.where(F.col("type") == "Report").select(F.col("id").alias("item_id")).distinct()
-    parts = stored_parts(item_definitions).where(F.col("path") == reports.PBIR_PATH).join(report_ids, "item_id")
+    bound = item_definitions.select("id", F.filter("parts", lambda p: p["path"] == reports.PBIR_PATH).alias("parts")).where("size(parts) > 0")
+    parts = stored_parts(bound.dropDuplicates(["id"])).join(report_ids, "item_id")
     svc = parts.select("item_id", reports._parse(utf8_or_null(F.col("content"))).alias("doc"))
     b, ws, name, mid = reports.parse_binding(F.col("doc"))
     from_service = svc.select(

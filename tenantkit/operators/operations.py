@@ -18,6 +18,8 @@ MAX_CHECKS = 11
 
 SUCCEEDED = ["Succeeded"]
 FAILED = ["Failed", "Undefined"]
+HOUR = 3_600_000_000  # microseconds
+DAY = 24 * HOUR
 IN_PROGRESS = ["Running", "NotStarted"]
 
 
@@ -124,3 +126,38 @@ def latest_refreshes(run_history: DataFrame, top: int | None = None) -> DataFram
         return ranked.where(F.col("rank") <= top).select(*columns)
     runs = run_history.select("itemId", "id", "kind", "refreshType", "startTime", "endTime", "status")
     return rank_within_groups(runs, ["itemId"], order, "rank").select(*columns)
+
+
+def capacity_peaks(run_history: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """For every capacity and UTC day: its runs, the most in progress at once, and when that was first reached.
+
+    Runs are cut at full hours. What is in progress at the start of an hour is
+    counted there again, so each hour of a capacity is summed up by itself and
+    a busy capacity is spread over many tasks.
+    """
+    start, end, hour = F.col("start"), F.col("end"), F.col("hour")
+    capacities = workspaces.where("capacityId is not null").select(F.col("id").alias("workspaceId"), "capacityId")
+    runs = (
+        run_history.where("startTime < endTime")
+        .select("id", "workspaceId", F.unix_micros("startTime").alias("start"), F.unix_micros("endTime").alias("end"))
+        .dropDuplicates(["id"])
+        .join(capacities, "workspaceId")
+    )
+    hours = F.sequence(start - F.pmod(start, F.lit(HOUR)), end - 1, F.lit(HOUR))
+    slices = runs.select("capacityId", "start", "end", F.explode(hours).alias("hour"))
+    new_today = (start >= hour) | (F.pmod(hour, F.lit(DAY)) == 0)
+    begins = F.struct(F.greatest(start, hour).alias("at"), F.lit(1).alias("change"), new_today.cast("int").alias("new"))
+    stops = F.struct(end.alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("new"))
+    changes = F.when(end < hour + HOUR, F.array(begins, stops)).otherwise(F.array(begins))
+    moments = (
+        slices.select("capacityId", "hour", F.inline(changes))
+        .groupBy("capacityId", "hour", "at")
+        .agg(F.sum("change").alias("change"), F.sum("new").alias("new"))
+    )
+    running = F.sum("change").over(Window.partitionBy("capacityId", "hour").orderBy("at"))
+    counted = moments.select("capacityId", ((hour - F.pmod(hour, F.lit(DAY))) / DAY).cast("int").alias("day"), "at", "new", running.alias("running"))
+    return (
+        counted.groupBy("capacityId", "day")
+        .agg(F.sum("new").alias("runs"), F.max("running").alias("peak"), F.min_by("at", F.struct(-F.col("running"), "at")).alias("peak_at"))
+        .select("capacityId", F.date_from_unix_date("day").alias("day"), "runs", "peak", F.timestamp_micros("peak_at").alias("peak_at"))
+    )

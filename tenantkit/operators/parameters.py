@@ -8,6 +8,8 @@ other files untouched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,33 +71,34 @@ def _kind() -> Column:
     return F.coalesce(*[F.when(condition, F.lit(name)) for name, condition in _kind_conditions().items()])
 
 
-def _with_new_text(files: DataFrame, new_text: Column) -> DataFrame:
+def _with_new_text(files: DataFrame, new_text: Column, keys: Sequence[str] = FILE_KEYS) -> DataFrame:
     """Content from the rewritten text where there is one; ``changed`` when the bytes differ.
 
     The rewritten text is its own column, so later steps (and a second pass
     over the output) refer to it instead of repeating its expression.
     """
-    staged = files.select(*FILE_KEYS, "content", new_text.alias("__new_text"))
+    staged = files.select(*keys, "content", new_text.alias("__new_text"))
     new_content = F.when(F.col("__new_text").isNotNull(), F.encode(F.col("__new_text"), "UTF-8")).otherwise(
         F.col("content")
     )
-    out = staged.select(*FILE_KEYS, "content", new_content.alias("__new_content"))
+    out = staged.select(*keys, "content", new_content.alias("__new_content"))
     return out.select(
-        *FILE_KEYS,
+        *keys,
         F.col("__new_content").alias("content"),
         (F.col("__new_content") != F.col("content")).alias("changed"),
     )
 
 
-def mask_repository_parameters(repo_files: DataFrame) -> DataFrame:
+def mask_repository_parameters(repo_files: DataFrame, keys: Sequence[str] = FILE_KEYS) -> DataFrame:
     """Every repository file, with model, notebook, pipeline and dataflow values replaced by placeholders.
 
     One pass over the files: each file's parameters come from its own text,
     so the whole tree is masked by a single projection, without a shuffle.
-    Only pipeline documents reach the Python helper.
+    Only pipeline documents reach the Python helper. ``keys`` are the columns
+    returned besides content and changed; item_path and path are among them.
     """
     kind = _kind_conditions()
-    files = repo_files.select(*FILE_KEYS, "content", utf8_or_null(F.col("content")).alias("__text"))
+    files = repo_files.select(*keys, "content", utf8_or_null(F.col("content")).alias("__text"))
     text = F.col("__text")
     pipeline_text = pipelines.mask_text(F.when(kind["activity"], text))
     new_text = (
@@ -105,7 +108,7 @@ def mask_repository_parameters(repo_files: DataFrame) -> DataFrame:
         .when(kind["activity"], pipeline_text)
         .when(kind["dataflow"], dataflows.mask_text(text, F.col("item_path")))
     )
-    return _with_new_text(files, new_text)
+    return _with_new_text(files, new_text, keys)
 
 
 def _fill_files(files: DataFrame, values: DataFrame, scope: str) -> DataFrame:

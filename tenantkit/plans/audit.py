@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantkit.operators import audit
+from tenantkit.operators import audit, operations
 from tenantkit.sources import tables
 
 
@@ -30,6 +30,11 @@ def quarantined_roles(spark: SparkSession, root: str) -> DataFrame:
     return audit.quarantined_roles(tables.role_assignments(spark, root))
 
 
+def capacity_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest moment of every capacity and day, to plan schedules and capacity sizes."""
+    return operations.capacity_peaks(tables.read_table(spark, root, "run_history"), tables.workspaces(spark, root))
+
+
 def run_quarantined_roles(spark: SparkSession, root: str, output: str) -> str:
     """Write the invalid role assignments as a table for the access review."""
     quarantined_roles(spark, root).write.mode("overwrite").parquet(output)

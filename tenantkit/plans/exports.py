@@ -209,7 +209,7 @@ def rebind_reports_by_connection(spark: SparkSession, root: str, service_root: s
 def report_model_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Every report, in repositories and in the service, linked to its catalog model."""
     a = tables.artifacts(spark, root)
-    bindings = lineage.report_bindings(tables.repo_files(spark, root), tables.item_definitions(spark, root), a)
+    bindings = lineage.report_bindings(tables.repo_files(spark, root), tables.read_table(spark, root, "item_definitions"), a)
     return reports.report_model_lineage(bindings, tables.workspaces(spark, root), a)
 
 
@@ -222,7 +222,7 @@ def definition_drift(spark: SparkSession, root: str) -> DataFrame:
     """Files added, removed or changed between each deployed repository item and the service."""
     files = tables.repo_files(spark, root)
     plan = deploy.plan_deployment(files, tables.workspaces(spark, root), tables.artifacts(spark, root))
-    defs = tables.item_definitions(spark, root)
+    defs = tables.read_table(spark, root, "item_definitions")
     pairs = plan.where(F.col("action") == "update").select("branch", "item_path", "item_id").join(
         defs.select(F.col("id").alias("item_id")), "item_id", "left_semi"
     )

@@ -83,8 +83,12 @@ def model_metadata(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_metadata").dropDuplicates(["model_id", "rowset", "ID"])
 
 
-def listing_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "listing_pages").dropDuplicates(["listing_id", "page_no"])
+def listing_pages(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
+    """The distinct pages of all listings, or of those of one kind."""
+    pages = read_table(spark, root, "listing_pages")
+    if kind is not None:
+        pages = pages.where(pages["kind"] == kind)
+    return pages.dropDuplicates(["listing_id", "page_no"])
 
 
 def catalog_changes(spark: SparkSession, root: str) -> DataFrame:

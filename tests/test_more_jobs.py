@@ -117,13 +117,13 @@ def test_definition_drift_states(spark):
          ("main", "p/A.Notebook", "bad.txt", b"b")],
         FILES,
     )
-    parts = [("same.txt", "eA=="), ("diff.txt", "b2xk"), ("svc.txt", "cw=="), ("bad.txt", "@@@")]
+    parts = [("same.txt", "eA=="), ("diff.txt", "b2xk"), ("svc.txt", "cw=="), ("bad.txt", "@@@"), ("lost.txt", "@@@"), ("same.txt", "eQ==")]
     defs = spark.createDataFrame(
         [("i1", [{"path": p, "payload": pl, "payloadType": "InlineBase64"} for p, pl in parts])],
         "id string, parts array<struct<path:string,payload:string,payloadType:string>>",
     )
     got = {r.path: r.state for r in definitions.definition_drift(pairs, repo, lineage.stored_parts(defs)).collect()}
-    assert got == {"same.txt": "same", "diff.txt": "changed", "repo.txt": "repo_only", "svc.txt": "service_only", "bad.txt": "changed"}
+    assert got == {"same.txt": "same", "diff.txt": "changed", "repo.txt": "repo_only", "svc.txt": "service_only", "bad.txt": "changed", "lost.txt": "changed"}
 
 
 def test_destination_lineage(spark):
