@@ -1,13 +1,16 @@
-"""Reports for tenant administrators: failed refreshes, orphaned items, stale shortcuts, invalid roles."""
+"""Reports for tenant administrators: failures, leftovers, invalid roles, and what depends on fixed ids and connections."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantkit.functions.text import utf8_or_null
+from tenantkit.operators import deploy, lineage, parameters, pipelines, shortcuts
 from tenantkit.operators.catalog import role_faults
 
 OWN_WORKSPACE = "00000000-0000-0000-0000-000000000000"  # in a shortcut's target: the shortcut's own workspace
+HEX_ID = r"(?<![0-9A-Fa-f-])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Fa-f-])"
 
 
 def failed_refresh_report(run_history: DataFrame, artifacts: DataFrame, workspaces: DataFrame) -> DataFrame:
@@ -64,10 +67,10 @@ def orphaned_items(artifacts: DataFrame, folders: DataFrame, workspaces: DataFra
     return checked.select("id", "displayName", "type", "workspaceId", "folderId", reason.alias("reason")).where("reason is not null")
 
 
-def stale_shortcuts(shortcuts: DataFrame, artifacts: DataFrame) -> DataFrame:
+def stale_shortcuts(shortcut_rows: DataFrame, artifacts: DataFrame) -> DataFrame:
     """One-lake shortcuts whose target item is missing from the target workspace, counted for each lakehouse."""
     target = F.col("target.oneLake")
-    found = shortcuts.where("target.type = 'OneLake'").select(
+    found = shortcut_rows.where("target.type = 'OneLake'").select(
         "ord",
         "workspaceId",
         "lakehouseId",
@@ -100,3 +103,71 @@ def quarantined_roles(role_assignments: DataFrame) -> DataFrame:
         "role",
         "reasons",
     ).dropDuplicates(["ord"])
+
+
+def hardcoded_references(repo_files: DataFrame, workspaces: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Ids of workspaces and items that stay in repository files after templating, counted for each file.
+
+    ``outside`` is true for a reference that leaves the workspace which the
+    file's branch deploys to, and null if the branch has no such workspace.
+    """
+    masked = parameters.mask_repository_parameters(repo_files)
+    ids = F.regexp_extract_all(utf8_or_null(F.col("content")), F.lit(HEX_ID), F.lit(0))
+    found = masked.select(*parameters.FILE_KEYS, F.explode(ids).alias("id")).withColumn("id", F.lower("id"))
+    counts = found.groupBy(*parameters.FILE_KEYS, "id").agg(F.count(F.lit(1)).cast("int").alias("occurrences"))
+
+    known = workspaces.select(F.col("id").alias("target_id"), F.lit("workspace").alias("target_kind"), F.col("id").alias("target_workspace_id"))
+    items = artifacts.select(F.col("id").alias("target_id"), F.lit("item").alias("target_kind"), F.col("workspaceId").alias("target_workspace_id"))
+    known = known.union(items.dropDuplicates(["target_id"])).withColumn("id", F.lower("target_id"))
+    own = deploy.first_workspace_by_name(workspaces).withColumnRenamed("target_workspace_id", "own_workspace")
+    name = F.concat(deploy.project_of(F.col("item_path")), deploy.branch_suffix(F.col("branch")))
+    return (
+        counts.join(known, "id")
+        .withColumn("workspace_name", name)
+        .join(own, "workspace_name", "left")
+        .select(
+            *parameters.FILE_KEYS,
+            "target_id",
+            "target_kind",
+            "target_workspace_id",
+            "occurrences",
+            (F.col("target_workspace_id") != F.col("own_workspace")).alias("outside"),
+        )
+    )
+
+
+def connection_usage(records: DataFrame, item_definitions: DataFrame, artifacts: DataFrame, shortcut_rows: DataFrame) -> DataFrame:
+    """The pipelines and lakehouses that use each connection, and the listed connections that nothing uses.
+
+    ``records`` are the ingested records of connection listings. ``places``
+    counts a pipeline's copy activities or a lakehouse's shortcuts.
+    """
+    field = {name: F.get_json_object("record", f"$.{name}") for name in ("id", "displayName", "gatewayId")}
+    details = F.struct(field["displayName"].alias("displayName"), field["gatewayId"].alias("gateway_id"))
+    listed = (
+        records.select(field["id"].alias("connection_id"), details.alias("details"), "listing_id", "ord")
+        .where("connection_id is not null")
+        .groupBy("connection_id")
+        .agg(F.min_by("details", F.struct("listing_id", "ord")).alias("details"))
+    )
+
+    ids = artifacts.where("type = 'DataPipeline'").select(F.col("id").alias("item_id"))
+    stored = item_definitions.select("id", F.filter("parts", lambda p: p["path"] == pipelines.PIPELINE_PATH).alias("parts"))
+    files = lineage.stored_parts(stored.where("size(parts) > 0").dropDuplicates(["id"])).join(ids, "item_id", "left_semi")
+    # Each definition is read as a repository file; its branch column carries the item's id.
+    files = files.select(F.col("item_id").alias("branch"), F.lit("stored.DataPipeline").alias("item_path"), "path", "content")
+    activities = pipelines.extract_activity_variables(files).select(
+        F.col("source_connection").alias("connection_id"), F.col("branch").alias("item_id"), F.lit("activity").alias("use")
+    )
+    targets = shortcut_rows.select("ord", "lakehouseId", shortcuts.target_fields(shortcut_rows)["connectionId"].alias("connection_id"))
+    links = targets.dropDuplicates(["ord"]).select("connection_id", F.col("lakehouseId").alias("item_id"), F.lit("shortcut").alias("use"))
+    uses = activities.union(links).where("connection_id <> ''").groupBy("connection_id", "item_id", "use").count()
+    return uses.join(listed.withColumn("listed", F.lit(True)), "connection_id", "full").select(
+        "connection_id",
+        "item_id",
+        "use",
+        F.coalesce("count", F.lit(0)).cast("int").alias("places"),
+        F.coalesce("listed", F.lit(False)).alias("listed"),
+        "details.displayName",
+        "details.gateway_id",
+    )

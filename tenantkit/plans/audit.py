@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantkit.operators import audit, operations
-from tenantkit.sources import tables
+from tenantkit.sources import listings, tables
 
 
 def failed_refresh_report(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +35,18 @@ def capacity_peaks(spark: SparkSession, root: str) -> DataFrame:
     return operations.capacity_peaks(tables.read_table(spark, root, "run_history"), tables.workspaces(spark, root))
 
 
+def hardcoded_references(spark: SparkSession, root: str) -> DataFrame:
+    """Workspace and item ids that templating leaves in repository files, and whether they leave the environment."""
+    return audit.hardcoded_references(tables.repo_files(spark, root), tables.workspaces(spark, root), tables.artifacts(spark, root))
+
+
+def connection_usage(spark: SparkSession, root: str) -> DataFrame:
+    """What depends on each connection: the reach of a credential change, and connections to clean up."""
+    records = listings.ingest_catalog_listings(tables.listing_pages(spark, root, "connections"))
+    definitions = tables.read_table(spark, root, "item_definitions")
+    return audit.connection_usage(records, definitions, tables.artifacts(spark, root), tables.shortcuts(spark, root))
+
+
 def run_quarantined_roles(spark: SparkSession, root: str, output: str) -> str:
     """Write the invalid role assignments as a table for the access review."""
     quarantined_roles(spark, root).write.mode("overwrite").parquet(output)
