@@ -34,7 +34,8 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def rate_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word counts, repetition and the compression verdict of every document."""
     docs = read_table(spark, root, "documents")
-    return docs.select("doc_id", compression.text_quality(F.col("text")).alias("found")).select("doc_id", "found.*")
+    bands = compression.learn_bands(docs, read_table(spark, root, "labels"))
+    return docs.select("doc_id", compression.text_quality(F.col("text"), bands).alias("found")).select("doc_id", "found.*")
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
