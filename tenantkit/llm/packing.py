@@ -9,13 +9,14 @@ the one whose room is most alike in shape (weighted dot product).
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantkit.functions.shipping import ship_by_value
@@ -38,32 +39,33 @@ GROUP_PIECES = 8192
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, max_tokens: int, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Every document's pieces: key, piece int, start long, length long, ids_crc32 long.
+    """Every document's pieces: key, piece int, start long, length long, ids binary.
 
     Documents of up to ``max_tokens`` ids, the end id included, stay whole.
     Longer ones are cut into pieces of ``max_tokens``, of which the first takes
-    the remainder. A null text is a document of its end id alone.
+    the remainder. A null text is a document of its end id alone. ``ids`` are
+    little-endian unsigned 32-bit numbers, compressed with zstandard.
     """
     content = read_tokenizer(tokenizer)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = worker_encoder(content)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, compress = worker_encoder(content), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             rows = []
-            for at, ids in zip(batch.index, encode(batch["text"].tolist()), strict=True):
+            for at, ids in enumerate(encode(batch["text"].to_pylist())):
                 first = (len(ids) // 4 - 1) % max_tokens + 1
                 ends = range(first, len(ids) // 4 + 1, max_tokens)
                 for piece, end in enumerate(ends):
                     start = end - max_tokens if piece else 0
-                    rows.append((at, piece, start, end - start, zlib.crc32(ids[4 * start : 4 * end])))
-            pieces = pd.DataFrame(rows, columns=["at", "piece", "start", "length", "ids_crc32"])
-            pieces.insert(0, "key", batch["key"].loc[pieces.pop("at")].to_numpy())
-            yield pieces
+                    rows.append((at, piece, start, end - start, compress(ids[4 * start : 4 * end])))
+            if rows:
+                at, piece, start, length, packed = zip(*rows, strict=True)
+                columns = [batch["key"].take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(packed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "piece", "start", "length", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cuts = rows.mapInPandas(cut, f"key {kind}, piece int, start long, length long, ids_crc32 long")
-    return cuts.withColumnRenamed("key", key)
+    return rows.mapInArrow(cut, f"key {kind}, piece int, start long, length long, ids binary").withColumnRenamed("key", key)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity(), weights: tuple = WEIGHTS, by: str = "norm") -> tuple[np.ndarray, np.ndarray]:
@@ -99,20 +101,53 @@ def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity(), weights: tupl
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), weights: tuple = WEIGHTS, by: str = "norm") -> DataFrame:
-    """``pieces`` (with a column ``length``) plus sequence_id long and offset long.
+def pack_sequences(pieces: DataFrame, capacity: Capacity = Capacity(), weights: tuple = WEIGHTS, by: str = "norm") -> DataFrame:
+    """The packed sequences: sequence_id long, n_tokens long, tokens binary, pieces array.
+
+    ``tokens`` are little-endian unsigned 32-bit ids. ``pieces`` has, in their
+    order, the columns of the pieces inside and the ``offset`` of each.
 
     Groups of a few thousand pieces, drawn by a hash of the row, are packed at
     the same time; each leaves at most about one sequence partly filled.
     """
-    kept = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    kept = stage(pieces, "pieces")
     groups = max(1, -(-kept.count() // GROUP_PIECES))
+    facts = [f for f in kept.schema if f.name != "ids"]
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop(columns="_group")
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
         sequence, offset = best_fit(group["length"].to_numpy(), capacity, weights, by)
-        return group.assign(sequence_id=key[0] * GROUP_PIECES * 4 + sequence, offset=offset)
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + ", sequence_id long, offset long"
+        order = np.lexsort((offset, sequence))
+        group, bounds = group.take(order), np.append(0, np.cumsum(np.bincount(sequence)))
+        unpack, ids = zstandard.ZstdDecompressor().decompress, group["ids"].to_pylist()
+        tokens = [b"".join(map(unpack, ids[first:end])) for first, end in pairwise(bounds)]
+        inside = [*(group[f.name].combine_chunks() for f in facts), pa.array(offset[order])]
+        inside = pa.StructArray.from_arrays(inside, [*(f.name for f in facts), "offset"])
+        columns = {
+            "sequence_id": pa.array(key[0].as_py() * GROUP_PIECES * 4 + np.arange(len(tokens))),
+            "n_tokens": pa.array([len(t) // 4 for t in tokens], pa.int64()),
+            "tokens": pa.array(tokens, pa.binary()),
+            "pieces": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), inside),
+        }
+        return pa.table(columns)
+
+    fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in facts)
+    schema = f"sequence_id long, n_tokens long, tokens binary, pieces array<struct<{fields}, offset: long>>"
     grouped = kept.withColumn("_group", F.pmod(F.xxhash64(*kept.columns), F.lit(groups)))
-    return grouped.groupBy("_group").applyInPandas(pack, schema)
+    return grouped.groupBy("_group").applyInArrow(pack, schema)
+
+
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each piece in ``sequences``: its columns, ids_crc32 of the ids found at its place, sequence_id and offset."""
+    names = [f.name for f in sequences.schema["pieces"].dataType.elementType if f.name != "offset"]
+
+    def place(piece: Column) -> Column:
+        ids = F.substring(F.col("tokens"), (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
+        facts = [piece[n].alias(n) for n in names]
+        return F.struct(*facts, F.crc32(ids).alias("ids_crc32"), F.col("sequence_id").alias("sequence_id"), piece["offset"].alias("offset"))
+
+    return sequences.select(F.inline(F.transform("pieces", place)))
+
+
+def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), weights: tuple = WEIGHTS, by: str = "norm") -> DataFrame:
+    """Where each piece lies in the packed sequences, as ``placed_pieces`` reads it from them."""
+    return placed_pieces(pack_sequences(pieces, capacity, weights, by))
