@@ -60,6 +60,13 @@ def parse_record(data: bytes) -> tuple[dict[str, str], int, bytes]:
     return headers, size, payload
 
 
+def check_payload(headers: dict[str, str], size: int, payload: bytes) -> None:
+    """Raise an error if a response record's payload isn't the one that its headers describe."""
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if headers["WARC-Type"] == "response" and (len(payload), f"sha1:{digest}") != (size, headers["WARC-Payload-Digest"]):
+        raise ValueError(f"the payload of {headers['WARC-Record-ID']} is damaged")
+
+
 def _page_of(uri: str) -> int | None:
     number = uri.strip("<>").rpartition(":")[2]
     return int(number) if number else None
@@ -167,7 +174,10 @@ def rewrite_archives(resolved: DataFrame, source: str, folder: str) -> DataFrame
 
 
 def read_archives(records: DataFrame, folder: str) -> DataFrame:
-    """What the archives say of each record: page_id, payload_bytes, payload_digest, record_type, refers_to."""
+    """What the archives say of each record: page_id, payload_bytes, payload_digest, record_type, refers_to.
+
+    A response whose payload is cut or altered raises an error.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage = file_system(folder)[0]
@@ -176,7 +186,8 @@ def read_archives(records: DataFrame, folder: str) -> DataFrame:
             for path, places in batch.groupby("path"):
                 with storage.open_input_file(path) as source:
                     for r in places.itertuples():
-                        headers, size, _ = parse_record(_read_member(source, r.offset, r.length))
+                        headers, size, payload = parse_record(_read_member(source, r.offset, r.length))
+                        check_payload(headers, size, payload)
                         refers = _page_of(headers.get("WARC-Refers-To", ""))
                         digest = headers["WARC-Payload-Digest"][5:]
                         rows.append((_page_of(headers["WARC-Record-ID"]), size, digest, headers["WARC-Type"], refers))

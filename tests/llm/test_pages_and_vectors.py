@@ -4,6 +4,8 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
+from pyspark.errors import PythonException
 
 from tenantkit.llm import vectors, warc
 from tenantkit.llm.components import connected_components
@@ -26,6 +28,23 @@ def test_archives_round_trip(spark):
     assert warc.rewrite_archives(warc.resolve_revisits(nothing), f"{folder}/c", f"{folder}/d").count() == 0
 
 
+def test_damaged_payloads_are_noticed(spark):
+    # Made-up pages; the second archive record is altered on purpose, with its headers as they were.
+    folder = work_folder(spark, "archives")
+    records = warc.archive_pages(spark.createDataFrame([(1, "a", "whole page")], "page_id long, url string, html string"), folder, "2026-01-01T00:00:00Z")
+    place = records.first()
+    with open(place.path, "rb") as archive:
+        record = warc._read_member(archive, place.offset, place.length)
+    assert warc.parse_record(record)[2] == b"whole page"
+    assert warc.read_archives(records, folder).count() == 1
+    altered = warc._member(record.replace(b"whole page", b"whole pag3"))
+    with open(place.path, "ab") as archive:
+        archive.write(altered)
+    damaged = spark.createDataFrame([(place.path, place.offset + place.length, len(altered))], "path string, offset long, length long")
+    with pytest.raises(PythonException, match="damaged"):
+        warc.read_archives(damaged, folder).collect()
+
+
 def test_vectors_match_brute_force(spark):
     random = np.random.default_rng(0)
     x = random.normal(size=(300, 20))
