@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantkit.llm import compression, language, language_model, mixing, packing, set_join, sharding, token_files, vectors, warc
+from tenantkit.llm import compression, contamination, language, language_model, mixing, packing, set_join, sharding, token_files, vectors, warc, whitening
 from tenantkit.llm.staging import work_folder
 from tenantkit.sources.tables import read_table
 
@@ -94,3 +94,27 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     corpus = language_model.read_corpus(docs, F.coalesce(_fold(7) == 2, F.lit(False)))
     return language_model.score_documents(corpus, language_model.train(corpus))
+
+
+def find_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and in how many of its items."""
+    found = contamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every vector, whose entries are counted in steps of 1/64."""
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    rows = read_table(spark, root, "embeddings").select("vec_id", F.when(finite, steps).alias("x"))
+    found = whitening.whiten(rows, whitening.fit_whitening(rows.where("x is not null"), 16))
+    return found.select("vec_id", "n", "deviation", F.inline("components")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    )

@@ -18,6 +18,8 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SLICE = 1 << 21  # bytes hashed at once, so that a very long text needs bounded memory
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+NOT_ALPHANUMERIC = np.ones(256, bool)  # of lower-case text; bytes from 128 on belong to letters
+NOT_ALPHANUMERIC[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = False
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -26,10 +28,17 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
+def word_bounds(data: bytes, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in ``data``; ``between`` marks the bytes that part words."""
+    edges = np.flatnonzero(np.diff(between[np.frombuffer(data, np.uint8)], prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
 class WordHasher:
     """Hashes the words of UTF-8 texts; keeps the powers of its base between texts."""
 
-    def __init__(self) -> None:
+    def __init__(self, between: np.ndarray = _SPACE) -> None:
+        self._between = between
         self._up = _powers(_BASE, 1 << 14)
         self._down = _powers(_INVERSE, 1 << 14)
 
@@ -38,8 +47,7 @@ class WordHasher:
         if len(chars) >= len(self._up):
             self._up = _powers(_BASE, 2 * len(chars))
             self._down = _powers(_INVERSE, 2 * len(chars))
-        edges = np.flatnonzero(np.diff(_SPACE[chars], prepend=True, append=True))
-        starts, ends = edges[::2], edges[1::2]
+        starts, ends = word_bounds(data, self._between)
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * self._up[: len(chars)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
@@ -50,7 +58,7 @@ class WordHasher:
         found, at = [], 0
         while at < len(data):
             end = at + _SLICE
-            while end < len(data) and not _SPACE[data[end]]:
+            while end < len(data) and not self._between[data[end]]:
                 end += 1
             found.append(self._hash_slice(data[at:end]))
             at = end
