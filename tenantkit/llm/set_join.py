@@ -31,10 +31,26 @@ from tenantkit.llm.words import WordHasher, mix, shingle_set, text_bytes
 ship_by_value(__name__)
 
 ORDERS = 12
-BLOCK_WINDOWS = 1 << 21  # windows that a block holds, 4 bytes each
+BLOCK_WINDOWS = 1 << 21  # windows that a block holds
+SLICE_WINDOWS = 1 << 19  # windows that a task hashes before it passes them on
 _HEAP_LIMIT = 512
 
 
+def pack_windows(windows: np.ndarray) -> bytes:
+    """The last 40 bits of each window's hash, in ascending order.
+
+    Two sets of 200,000 windows have a wrong match once in 27 pairs, sets of a
+    thousand windows once in a million.
+    """
+    low = np.sort(windows & np.uint64((1 << 40) - 1))
+    return low.astype(np.uint32).tobytes() + (low >> np.uint64(32)).astype(np.uint8).tobytes()
+
+
+def unpack_windows(packed: bytes) -> np.ndarray:
+    n = len(packed) // 5
+    return np.frombuffer(packed, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32) | np.frombuffer(packed, np.uint32, n)
+
+
 def _signatures(docs: DataFrame, text: str, key: str, width: int) -> DataFrame:
     """id, n (windows), low and high (a 128-bit digest of the set), smallest (one window for each order), windows."""
     seeds = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
@@ -42,16 +58,19 @@ def _signatures(docs: DataFrame, text: str, key: str, width: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
-            rows = []
-            for one in batch["text"]:
+            rows, size, keys = [], 0, batch["key"].astype("Int64").array
+            for at, one in enumerate(batch["text"], 1):
                 found = shingle_set(hasher(text_bytes(one).lower()), width)
                 digest = mix(found).sum(dtype=np.uint64), mix(found ^ seeds[0]).sum(dtype=np.uint64)
                 # The order's number goes into the bucket, so buckets of different orders stay apart.
                 smallest = mix(np.array([mix(found ^ s).min() for s in seeds]) + seeds) if len(found) else seeds[:0]
-                rows.append((len(found), *np.array(digest).view(np.int64), smallest.view(np.int64), np.unique(found.astype(np.uint32)).tobytes()))
-            out = pd.DataFrame(rows, columns=["n", "low", "high", "smallest", "windows"])
-            out.insert(0, "id", batch["key"].astype("Int64").array)
-            yield out
+                rows.append((len(found), *np.array(digest).view(np.int64), smallest.view(np.int64), pack_windows(found)))
+                size += len(found)
+                if at == len(batch) or size >= SLICE_WINDOWS:
+                    out = pd.DataFrame(rows, columns=["n", "low", "high", "smallest", "windows"])
+                    out.insert(0, "id", keys[at - len(rows) : at])
+                    yield out
+                    rows, size = [], 0
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     return rows.mapInPandas(sign, "id long, n long, low long, high long, smallest array<long>, windows binary")
@@ -139,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         edges = []
         for _, rows in block.groupby("bucket"):
             ids = rows["id"].to_numpy()
-            groups = linked_groups([np.frombuffer(w, np.uint32) for w in rows["windows"]], rows["n"].to_numpy(), percent)
+            groups = linked_groups([unpack_windows(w) for w in rows["windows"]], rows["n"].to_numpy(), percent)
             edges.append(pd.DataFrame({"a": ids, "b": ids[groups]}))
         out = pd.concat(edges)
         return out[out["a"] != out["b"]].drop_duplicates()
