@@ -226,13 +226,13 @@ def train(corpus: Corpus, settings: Settings = Settings(), seed: int = 0) -> Mod
     model = Model(np.full(k, 1 / k), np.full((k, k), 0.02 / k) + 0.98 * np.eye(k), first)
     learn = corpus.documents.where("not held_out").select("symbols")
     for _ in range(settings.passes if corpus.tokens else 0):
-        shared = SparkSession.active().sparkContext.broadcast(model)
+        shared = SparkSession.active().sparkContext.broadcast(tuple(model))  # workers don't need this package
 
         def count(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             total = None
             for batch in batches:
                 for at in range(0, len(batch), 2048):
-                    part = np.vstack([np.atleast_2d(x) for x in expected_counts(batch["symbols"].iloc[at : at + 2048], shared.value)])
+                    part = np.vstack([np.atleast_2d(x) for x in expected_counts(batch["symbols"].iloc[at : at + 2048], Model(*shared.value))])
                     total = part if total is None else total + part
             if total is not None:
                 yield pd.DataFrame({"row": np.arange(len(total)), "counts": list(total)})
@@ -248,11 +248,11 @@ def train(corpus: Corpus, settings: Settings = Settings(), seed: int = 0) -> Mod
 
 def score_documents(corpus: Corpus, model: Model) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every document."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(tuple(model))  # workers don't need this package
 
     @F.pandas_udf("double")
     def likelihood(packed: pd.Series) -> pd.Series:
-        return pd.Series(forward_scores(packed, shared.value))
+        return pd.Series(forward_scores(packed, Model(*shared.value)))
 
     score = (F.col("within") + likelihood("symbols")).alias("score")
     return corpus.documents.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", score)
