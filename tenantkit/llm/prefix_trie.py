@@ -244,16 +244,16 @@ def prefix_trie(
     if conversations is not None:
         known = conversations.select(F.col(key).cast("long").alias("conv")).where("conv is not null").distinct()
         lengths = lengths.union(known.join(lengths, "conv", "left_anti").select("conv", F.lit(0).cast("long").alias("length")))
-    nodes = stage(_linked(stage(_nodes(prefixes, lengths), "nodes")), "linked-nodes")
     zero, long_zero = F.lit(0).cast("decimal(38)"), F.lit(0).cast("long")
+    linked = _linked(stage(_nodes(prefixes, lengths), "nodes"))
+    nodes = stage(linked.withColumns({"part_depth": long_zero, "part_prefix": zero}), "linked-nodes")
     tree = nodes.select(
         *("conv", "depth", "prefix", "parent_conv", "size"),
         (F.col("n_children") == 0).cast("long").alias("leaves"),
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved"),
         long_zero.alias("sum_leaves"),
         long_zero.alias("sum_saved"),
-        long_zero.alias("part_depth"),
-        zero.alias("part_prefix"),
+        *_PART,
     )
     parts, cut_nodes = _cut_large_parts(tree, prefixes, part_weight)
     parts = stage(parts.withColumn("is_top", (F.col("depth") == F.col("part_depth")) & (F.col("prefix") == F.col("part_prefix"))), "parts")

@@ -14,7 +14,6 @@ from tenantkit.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SLICE = 1 << 21  # bytes hashed at once, so that a very long text needs bounded memory
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -34,24 +33,33 @@ def word_bounds(data: bytes, between: np.ndarray = _SPACE) -> tuple[np.ndarray,
     return edges[::2], edges[1::2]
 
 
-class WordHasher:
-    """Hashes the words of UTF-8 texts; keeps the powers of its base between texts."""
+class SpanHasher:
+    """Hashes spans of bytes; keeps the powers of its base between calls."""
 
-    def __init__(self, between: np.ndarray = _SPACE) -> None:
-        self._between = between
-        self._up = _powers(_BASE, 1 << 14)
-        self._down = _powers(_INVERSE, 1 << 14)
+    def __init__(self, base: int = int(_BASE)) -> None:
+        self._base, self._inverse = np.uint64(base), np.uint64(pow(base, -1, 1 << 64))
+        self._grow(1 << 14)
 
-    def _hash_slice(self, data: bytes) -> np.ndarray:
-        chars = np.frombuffer(data, np.uint8)
+    def _grow(self, n: int) -> None:
+        self._up, self._down = _powers(self._base, n), _powers(self._inverse, n)
+
+    def __call__(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if len(chars) >= len(self._up):
-            self._up = _powers(_BASE, 2 * len(chars))
-            self._down = _powers(_INVERSE, 2 * len(chars))
-        starts, ends = word_bounds(data, self._between)
+            self._grow(2 * len(chars))
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * self._up[: len(chars)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
 
+
+class WordHasher:
+    """Hashes the words of UTF-8 texts; ``between`` marks the bytes that part them."""
+
+    def __init__(self, between: np.ndarray = _SPACE) -> None:
+        self._between, self._hash = between, SpanHasher()
+
+    def _hash_slice(self, data: bytes) -> np.ndarray:
+        return self._hash(np.frombuffer(data, np.uint8), *word_bounds(data, self._between))
+
     def __call__(self, data: bytes) -> np.ndarray:
         if len(data) <= _SLICE:
             return self._hash_slice(data)
