@@ -80,18 +80,19 @@ class _Lists:
     """Inverted lists of some sets: for each element the positions of the sets that hold it, in ascending order."""
 
     def __init__(self, sets: list[np.ndarray]) -> None:
+        lengths = [len(s) for s in sets]
         elements = np.concatenate(sets)
-        holders = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        order = np.lexsort((holders, elements))
-        self.holders = holders[order]
-        ordered = elements[order]
-        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        start = np.repeat(first, np.diff(np.append(first, len(ordered))))
+        order = np.argsort(elements, kind="stable").astype(np.int32)  # equal elements stay in the order of their sets
+        elements = elements[order]
+        first = np.flatnonzero(np.concatenate([[True], elements[1:] != elements[:-1]])).astype(np.int32)
+        start = np.repeat(first, np.diff(np.append(first, len(elements))))
+        del elements
+        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), lengths)[order]
         # For each set and element: where the element's list starts, and how many sets before this one it has.
-        back = np.argsort(order, kind="stable")
-        ends = np.cumsum([len(s) for s in sets])[:-1]
-        self.start = np.split(start[back], ends)
-        self.before = np.split(back - start[back], ends)
+        back, ends = np.empty(len(order), np.int32), np.cumsum(lengths)[:-1]
+        back[order] = np.arange(len(order), dtype=np.int32)
+        start = start[back]
+        self.start, self.before = np.split(start, ends), np.split(back - start, ends)
 
 
 def _merge(lists: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,13 +147,15 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     component_id is the smallest id reachable by links. Documents without words
     link with nothing. So do those without an id, whose component_id is null.
     """
-    signed = stage(_signatures(docs, text, key, width), "signatures")
+    # The windows are most of the data: they are hashed twice rather than stored.
+    hashed = _signatures(docs, text, key, width)
+    signed = stage(hashed.drop("windows"), "signatures")
     equal = signed.where("n > 0 and id is not null").groupBy("n", "low", "high").agg(F.min("id").alias("first"))
     first = stage(equal, "distinct-sets")
     facts = signed.select("id", "n", "low", "high", "smallest").join(first, ["n", "low", "high"])
     postings = facts.where("id = first").select(F.explode("smallest").alias("bucket"), "id", F.col("n").alias("weight")).distinct()
     blocks = candidate_blocks(stage(postings, "postings"), BLOCK_WINDOWS, merge_equal=True)
-    sets = signed.select("id", "n", "windows").where("n > 0")
+    sets = hashed.select("id", "n", "windows").where("n > 0")
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
         edges = []
