@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantkit.operators import definitions, deploy, hierarchy
-from tenantkit.sources import tables
+from tenantkit.sources import file_tree, json_documents, tables
 from tenantkit.sources.json_documents import read_json_documents as _read_json_documents
 
 
@@ -117,3 +117,13 @@ def run_promote_stage(
     """Write the target stages' next contents as a table; target items are never removed."""
     promote_stage(spark, root, source_suffix, target_suffix, item_ids).write.mode("overwrite").parquet(output)
     return output
+
+
+def read_definition_tree(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Every repository tree written below ``output`` and read back, with the files that had to be refused."""
+    return file_tree.read_definition_tree(tables.repo_files(spark, root), output, deploy.DEPLOY_TYPE_ORDER)
+
+
+def write_json_documents(spark: SparkSession, root: str, output: str, indent: int | None = None) -> DataFrame:
+    """Every readable JSON definition file in one layout, written below ``output`` and read back."""
+    return json_documents.write_json_documents(_read_json_documents(tables.repo_files(spark, root), indent), output)

@@ -1,39 +1,39 @@
-"""Definition file trees on shared storage: write from executors, read as a table.
-
-``write_file_tree`` writes each row's bytes to ``<root>/<item_path>/<path>``
-from the executors; a file is written under ``<root>/.writing`` and moved into
-place, so a retried task or a rerun leaves the same bytes. Absolute paths and
-paths with a ``..`` segment are refused and returned, so nothing lands outside
-the root and no file is skipped unnoticed.
-
-``read_file_tree`` is a Python data source that lists the tree's folders on the
-driver and reads file bytes in parallel tasks, one group of item directories
-per partition. Unlike Spark's ``binaryFile`` source it keeps dot-files such as
-``.platform`` and empty files.
+"""Definition file trees on shared storage: written by the tasks, listed and read by them.
+
+A file is written under ``<root>/.writing`` and moved into place, so a repeated
+task or a second run leaves the same bytes. Rows that the storage can't hold
+beside the others are refused and returned, so that no file takes the place of
+another and nothing lands outside the root.
+
+Folders are listed level by level, each level by many tasks; dot-files and empty
+files are kept, which Spark's ``binaryFile`` source skips.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from tenantkit.functions.paths import unsafe_path
+from tenantkit.functions.paths import segments
 from tenantkit.functions.shipping import ship_by_value
+from tenantkit.session import require_checkpoint_dir
 from tenantkit.sources.storage import file_system
 
-TREE_SCHEMA = "item_path string, path string, content binary"
 WRITING = ".writing"
+LONGEST_NAME = 255  # bytes of a file or folder name
+LONGEST_PATH = 4095  # bytes of a whole path
+_READ_BYTES = 16 << 20  # contents that a task holds before it passes them on
 
 
 def _write_rows(root: str, rows: Iterable[Row]) -> None:
     storage, base = file_system(root)
     for row in rows:
-        target = f"{base}/{row['item_path']}/{row['path']}"
+        target = f"{base}/{row['location']}"
         unfinished = f"{base}/{WRITING}/{uuid.uuid4().hex}"
         with storage.open_output_stream(unfinished) as out:
             out.write(bytes(row["content"]))
@@ -41,97 +41,133 @@ def _write_rows(root: str, rows: Iterable[Row]) -> None:
         storage.move(unfinished, target)
 
 
-def _refused() -> Column:
-    """True for rows that cannot be written below the root: an unsafe or missing path, or no content."""
-    item, path = F.col("item_path"), F.col("path")
-    unsafe = unsafe_path(item) | unsafe_path(path) | (item == "") | (path == "") | path.endswith("/")
-    return F.coalesce(unsafe, F.lit(True)) | F.col("content").isNull()
+def _unwritable(location: Column, root: str) -> Column:
+    """True for locations outside the root, with an empty or dot segment, or too long to be names."""
+    names = segments(location)
+    odd_name = F.exists(names, lambda s: s.isin("", ".", "..") | (F.octet_length(s) > LONGEST_NAME))
+    too_long = F.octet_length(location) + len(root.encode()) + 1 > LONGEST_PATH
+    return F.coalesce(odd_name | too_long | F.contains(location, F.lit("\0")) | (names[0] == WRITING), F.lit(True))
 
 
-def write_file_tree(files: DataFrame, root: str) -> DataFrame:
-    """Write (item_path, path, content) rows under ``root``, a folder or URI that all executors reach.
+def _clashes(files: DataFrame) -> DataFrame:
+    """(location, kept_path): locations that several rows claim or that are a folder of another file.
+
+    Of rows with one location, those with the smallest ``path`` are kept; a file in the place of a folder never is.
+    """
+    names = files.select("location", "path").withColumn("parts", segments(F.col("location")))
+    above = F.transform(F.sequence(F.lit(1), F.size("parts") - 1), lambda k: F.array_join(F.slice("parts", 1, k), "/"))
+    folders = names.where(F.size("parts") > 1).select(F.explode(above).alias("location")).distinct()
+    claimed = names.groupBy("location").agg(F.min("path").alias("kept_path"), (F.min("path") < F.max("path")).alias("repeated"))
+    marked = claimed.join(folders.withColumn("is_folder", F.lit(True)), "location", "left")
+    return marked.where("repeated or is_folder").select("location", F.when(F.col("is_folder").isNull(), F.col("kept_path")).alias("kept_path"))
 
-    Returns the item_path and path of the refused rows.
+
+def write_located_files(files: DataFrame, root: str) -> DataFrame:
+    """Write (location, path, content, ...) rows under ``root``, a folder or URI that all executors reach.
+
+    Returns the refused rows, all but their content: those whose location leaves
+    the root, has an empty, '.' or '..' segment or a name that is too long,
+    those without content, and those that clash with another file.
     """
     storage, base = file_system(root)
     storage.create_dir(f"{base}/{WRITING}", recursive=True)
-    rows = files.select("item_path", "path", "content")
-    rows.where(~_refused()).foreachPartition(lambda part: _write_rows(root, part))
-    return rows.where(_refused()).select("item_path", "path")
-
-
-def _is_item_dir(name: str, types: tuple[str, ...]) -> bool:
-    return "." in name and name.rsplit(".", 1)[1] in types
-
-
-class _TreePartition(InputPartition):
-    def __init__(self, root: str, item_dirs: list[str]):
-        self.root = root
-        self.item_dirs = item_dirs
-
-
-class _TreeReader(DataSourceReader):
-    def __init__(self, root: str, types: tuple[str, ...], per_partition: int):
-        self.root = root
-        self.types = types
-        self.per_partition = per_partition
-
-    def _item_dirs(self) -> list[str]:
-        storage, base = file_system(self.root)
-        found, open_dirs = [], [base]
-        while open_dirs:
-            for entry in storage.get_file_info(fs.FileSelector(open_dirs.pop())):
-                if entry.type != fs.FileType.Directory or entry.path == f"{base}/{WRITING}":
-                    continue
-                if _is_item_dir(entry.base_name, self.types):
-                    found.append(entry.path[len(base) + 1 :])
-                else:
-                    open_dirs.append(entry.path)
-        return sorted(found)
-
-    def partitions(self):
-        dirs = self._item_dirs()
-        step = max(1, self.per_partition)
-        return [_TreePartition(self.root, dirs[i : i + step]) for i in range(0, len(dirs), step)] or [
-            _TreePartition(self.root, [])
-        ]
-
-    def read(self, partition):
-        storage, base = file_system(partition.root)
-        for item in partition.item_dirs:
-            folder = f"{base}/{item}"
-            for entry in storage.get_file_info(fs.FileSelector(folder, recursive=True)):
-                if entry.type == fs.FileType.File:
-                    with storage.open_input_stream(entry.path) as source:
-                        yield (item, entry.path[len(folder) + 1 :], source.read())
-
-
-class FileTreeDataSource(DataSource):
-    """``spark.read.format("definition_tree").option("types", "Notebook,Report").load(root)``."""
-
-    @classmethod
-    def name(cls):
-        return "definition_tree"
-
-    def schema(self):
-        return TREE_SCHEMA
-
-    def reader(self, schema):
-        path = self.options.get("path")
-        types = tuple(t for t in self.options.get("types", "").split(",") if t)
-        per_partition = int(self.options.get("itemsPerPartition", "64"))
-        return _TreeReader(path, types, per_partition)
-
-
-def read_file_tree(spark: SparkSession, root: str, types: list[str], items_per_partition: int = 64) -> DataFrame:
+    unwritable = _unwritable(F.col("location"), base) | F.col("content").isNull()
+    writable, refused = files.where(~unwritable), files.where(unwritable).drop("content")
+    clashes = _clashes(writable)
+    if not clashes.isEmpty():  # rare, so contents are hardly ever shuffled
+        lost = F.col("clash.location").isNotNull() & ~F.coalesce(F.col("path") == F.col("clash.kept_path"), F.lit(False))
+        marked = writable.join(clashes.select("location", F.struct("location", "kept_path").alias("clash")), "location", "left").select(*writable.columns, lost.alias("_lost"))
+        writable, clashing = marked.where("not _lost").drop("_lost"), marked.where("_lost").drop("_lost", "content")
+        refused = refused.unionByName(clashing)
+    writable.select("location", "content").foreachPartition(lambda part: _write_rows(root, part))
+    return refused
+
+
+def write_file_tree(files: DataFrame, root: str) -> DataFrame:
+    """Write (item_path, path, content) rows to ``<root>/<item_path>/<path>``; returns item_path and path of the refused rows."""
+    located = files.select("item_path", "path", F.concat("item_path", F.lit("/"), "path").alias("location"), "content")
+    return write_located_files(located, root).select("item_path", "path")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The location below ``root`` of every file there. Each level of folders is listed by many tasks."""
+    require_checkpoint_dir(spark)
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, base = file_system(root)
+        for batch in batches:
+            for folder in batch["location"]:
+                entries = storage.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                found = [(e.path[len(base) + 1 :], e.type == fs.FileType.Directory) for e in entries]
+                yield pd.DataFrame([f for f in found if f != (WRITING, True)], columns=["location", "is_folder"])
+
+    folders, files = spark.createDataFrame([("",)], "location string"), []
+    while not folders.isEmpty():
+        level = folders.repartition("location").mapInPandas(look, "location string, is_folder boolean").checkpoint()
+        files.append(level.where("not is_folder").select("location"))
+        folders = level.where("is_folder").select("location")
+    out = files[0]
+    for more in files[1:]:
+        out = out.union(more)
+    return out
+
+
+def read_located_files(files: DataFrame, root: str) -> DataFrame:
+    """``files`` with the ``content`` of the file at each ``location`` below ``root``."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, base = file_system(root)
+        for batch in batches:
+            first, contents, size = 0, [], 0
+            for at, location in enumerate(batch["location"], 1):
+                with storage.open_input_stream(f"{base}/{location}") as source:
+                    contents.append(source.read())
+                size += len(contents[-1])
+                if at == len(batch) or size > _READ_BYTES:
+                    yield batch.iloc[first:at].assign(content=contents)
+                    first, contents, size = at, [], 0
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema)
+    return files.repartition("location").mapInPandas(read, f"{fields}, content binary")
+
+
+def split_location(location: Column, types: list[str]) -> Column:
+    """item_path and path of a location: parted after the first folder that is named like an item of one of ``types``.
+
+    Without such a folder item_path is null and path the whole location.
+    """
+    pattern = rf"(?s)\A((?:[^/]*/)*?[^/]*\.(?:{'|'.join(types)}))/(.*)\z"
+    item = F.nullif(F.regexp_extract(location, pattern, 1), F.lit(""))
+    return F.struct(item.alias("item_path"), F.when(item.isNull(), location).otherwise(F.regexp_extract(location, pattern, 2)).alias("path"))
+
+
+def read_file_tree(spark: SparkSession, root: str, types: list[str]) -> DataFrame:
     """Every file of every ``*.<Type>`` item directory under ``root`` as (item_path, path, content)."""
-    spark.dataSource.register(FileTreeDataSource)
-    return (
-        spark.read.format("definition_tree")
-        .option("types", ",".join(types))
-        .option("itemsPerPartition", str(items_per_partition))
-        .load(root)
-    )
+    placed = list_files(spark, root).select("location", split_location(F.col("location"), types).alias("at")).select("location", "at.*")
+    return read_located_files(placed.where("item_path is not null"), root).select("item_path", "path", "content")
+
+
+def _branch_folder(branch: Column) -> Column:
+    return F.concat(F.lit("branch="), F.url_encode(branch))
+
+
+def read_definition_tree(repo_files: DataFrame, root: str, types: list[str]) -> DataFrame:
+    """Write repository trees below ``root``, one for each branch, and read them back with nothing lost or renamed.
+
+    Returns branch, location, item_path, path, content and status ('read') of
+    every file found, and the refused rows with status 'refused' and no content.
+    A branch's folder has its name in URL encoding, so slashes in it make no folders.
+    """
+    location = F.concat("item_path", F.lit("/"), "path")
+    # A leading '.' or empty segment must be judged in the branch's own tree, so only whole locations are put below it.
+    tree = F.when(~location.startswith("/"), F.concat(_branch_folder(F.col("branch")), F.lit("/"), location))
+    rows = repo_files.select("branch", location.alias("own_location"), tree.alias("location"), F.col("item_path").alias("path"), "content")
+    refused = write_located_files(rows, root).select("branch", F.col("own_location").alias("location"), F.lit(None).cast("binary").alias("content"), F.lit("refused").alias("status"))
+    found = read_located_files(list_files(repo_files.sparkSession, root), root)
+    branch = F.url_decode(F.regexp_extract("location", r"\Abranch=([^/]*)/", 1))
+    read = found.select(branch.alias("branch"), F.regexp_replace("location", r"\A[^/]*/", "").alias("location"), "content", F.lit("read").alias("status"))
+    every = read.unionByName(refused).withColumn("at", split_location(F.col("location"), types))
+    return every.select("branch", "location", "at.item_path", "at.path", "content", "status")
 
 
 ship_by_value(__name__)

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantkit.functions.json_layout import json_layout
 from tenantkit.functions.text import utf8_or_null
+from tenantkit.sources.file_tree import read_located_files, write_located_files
 
 # Parser relaxations accepted for definition files.
 LENIENT_JSON_OPTIONS = {
@@ -52,18 +54,38 @@ def is_json_file(path: Column) -> Column:
     return cond
 
 
-def read_json_documents(repo_files: DataFrame) -> DataFrame:
-    """Every JSON definition file, parsed leniently; unreadable files have ok false."""
-    parsed = repo_files.where(is_json_file(F.col("path"))).select(
-        "branch", "item_path", "path", parse_lenient_bytes(F.col("content")).alias("v")
-    )
-    return parsed.select(
-        "branch",
-        "item_path",
-        "path",
-        F.col("v").isNotNull().alias("ok"),
-        F.to_json(F.col("v")).alias("document"),
-    )
+def read_json_documents(repo_files: DataFrame, indent: int | None = None) -> DataFrame:
+    """Every JSON definition file, parsed leniently; unreadable files have ok false.
+
+    ``document`` is the file's JSON text in one layout: on a single line, or with
+    ``indent`` blanks a level. Numbers, the order of members and non-ASCII text
+    are as in the file. Files whose objects repeat a name count as unreadable.
+    """
+    text = utf8_or_null(F.col("content"))
+    parsed = repo_files.where(is_json_file(F.col("path"))).select("branch", "item_path", "path", text.alias("text"), parse_lenient(text).isNotNull().alias("ok"))
+    return parsed.select("branch", "item_path", "path", "ok", json_layout(F.when(F.col("ok"), F.col("text")), indent).alias("document"))
+
+
+def _file_name(segment: Column) -> Column:
+    """A path segment as a name that storage takes literally."""
+    return F.when(segment == "", F.lit("%")).when(segment.isin(".", ".."), F.replace(segment, F.lit("."), F.lit("%2E"))).otherwise(segment)
+
+
+def write_json_documents(documents: DataFrame, root: str) -> DataFrame:
+    """Write every readable document to a file of its own below ``root`` and read the files back.
+
+    ``documents`` has the columns of ``read_json_documents``. Returns branch,
+    item_path, path and text, the whole content of the file. Files lie at
+    ``<branch>/<item_path>/<path>``; branch, and segments that storage has a
+    meaning of its own for, are written in URL encoding.
+    """
+    parts = F.concat(F.array(F.url_encode("branch")), F.split("item_path", "/"), F.array(F.lit("+")), F.split("path", "/"))
+    keys = ["branch", "item_path", "path"]
+    files = documents.where("ok").select(*keys, F.array_join(F.transform(parts, _file_name), "/").alias("location"), F.encode("document", "UTF-8").alias("content"))
+    refused = write_located_files(files, root)
+    if not refused.isEmpty():
+        raise ValueError(f"names that the storage can't hold, such as {refused.first().location}")
+    return read_located_files(files.drop("content"), root).select(*keys, F.decode("content", "UTF-8").alias("text"))
 
 
 def json_document_files(
