@@ -2,11 +2,12 @@
 
 Pages arrive in any order. A listing is decided when every page before its
 first tokenless page, or before its first failed page, has arrived: later
-pages cannot change its records. Each micro-batch stores its pages (one
-folder per batch id, overwritten on replay), re-evaluates only the listings
-it touched, and appends the records of newly decided listings to the record
-table, partitioned by kind. Listings still undecided when the input ends are
-emitted as incomplete, exactly as the batch ingestion cuts them.
+pages cannot change its records. Pages of open listings wait in a stored table
+in hash buckets. Each micro-batch reads and rewrites only the buckets of its own
+listings, and appends the records of those that it decides to the record table,
+partitioned by kind. Of a decided listing only its id is kept. Listings still
+undecided when the input ends are emitted as incomplete, exactly as the batch
+ingestion cuts them.
 """
 
 from __future__ import annotations
@@ -14,12 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantkit.session import require_checkpoint_dir
 from tenantkit.sources import listings, storage, tables
+from tenantkit.sources.bucket_table import BucketTable
 
 PAGE_SCHEMA = "listing_id string, kind string, page_no int, ok boolean, body string"
 RECORD_COLUMNS = ["listing_id", "kind", "ord", "record", "complete"]
 
 
+def waiting_pages(spark: SparkSession, folder: str, buckets: int = 64) -> BucketTable:
+    """Pages of open listings, and a row without page_no for every decided one."""
+    return BucketTable(spark, folder, PAGE_SCHEMA, ["listing_id"], buckets)
+
+
 def decided_listings(pages: DataFrame) -> DataFrame:
     """Listings whose end is known from the pages seen so far."""
     summary = listings.listing_summary(pages)
@@ -28,26 +36,30 @@ def decided_listings(pages: DataFrame) -> DataFrame:
     return summary.where((end < (1 << 30)) & (end < gap)).select("listing_id")
 
 
-def _emitted_before(spark: SparkSession, records_dir: str, batch_id: int) -> DataFrame:
-    if not storage.has_data_files(spark, records_dir):
-        return spark.createDataFrame([], "listing_id string")
-    done = spark.read.parquet(records_dir)
-    return done.where(F.col("batch_id") < batch_id).select("listing_id").distinct()
-
+def ingest_pages(waiting: BucketTable, records_dir: str, pages: DataFrame, batch: int) -> None:
+    """Add some pages; write the records of the listings they decide below ``records_dir``.
 
-def _process(pages_dir: str, records_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(storage.join(pages_dir, f"batch_id={batch_id}"))
-        seen = spark.read.parquet(pages_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = batch.select("listing_id").distinct()
-        pages = seen.join(touched, "listing_id", "left_semi")
-        ready = decided_listings(pages).join(_emitted_before(spark, records_dir, batch_id), "listing_id", "left_anti")
-        records = listings.ingest_catalog_listings(pages.join(ready, "listing_id", "left_semi"))
-        if not records.isEmpty():
-            records.write.mode("overwrite").partitionBy("kind").parquet(storage.join(records_dir, f"batch_id={batch_id}"))
-
-    return handle
+    A batch that was stopped before its end can run again; one that was
+    finished is left as it is.
+    """
+    if batch <= waiting.last_batch():
+        return
+    pages = pages.select(*[f.split()[0] for f in PAGE_SCHEMA.split(", ")])
+    mine = waiting.read_like(pages).join(pages.select("listing_id").distinct(), "listing_id", "left_semi")
+    known = mine.where("page_no is null").select("listing_id")
+    open_pages = mine.where("page_no is not null").unionByName(pages).join(known, "listing_id", "left_anti")
+    require_checkpoint_dir(pages.sparkSession)
+    ready = decided_listings(open_pages).checkpoint()
+    records = listings.ingest_catalog_listings(open_pages.join(ready, "listing_id", "left_semi"))
+    records.write.mode("overwrite").partitionBy("kind").parquet(storage.join(records_dir, f"batch_id={batch}"))
+
+    def keep_open(rows: DataFrame) -> DataFrame:
+        decided = rows.where("page_no is null").select("listing_id").union(ready).distinct()
+        marks = [F.lit(None).cast(kind).alias(name) for name, kind in (f.split() for f in PAGE_SCHEMA.split(", ")[1:])]
+        left = rows.where("page_no is not null").join(decided, "listing_id", "left_anti").dropDuplicates(["listing_id", "page_no"])
+        return left.unionByName(decided.select("listing_id", *marks))
+
+    waiting.update(pages, keep_open, batch)
 
 
 def run_listings_stream(
@@ -60,29 +72,26 @@ def run_listings_stream(
 ) -> DataFrame:
     """Ingest listing pages as a stream and return the record table.
 
-    ``work_dir`` (a shared folder) holds the checkpoint, the stored pages and
+    ``work_dir`` (a shared folder) holds the checkpoint, the waiting pages and
     the record tables; rerunning with the same ``work_dir`` resumes from the
     checkpoint without losing or repeating records. With ``end_of_input`` the
     listings still open are emitted as incomplete.
     """
     source = pages_path or tables.table_path(root, "listing_pages")
-    pages_dir = storage.join(work_dir, "pages")
+    waiting = waiting_pages(spark, storage.join(work_dir, "waiting"))
     records_dir = storage.join(work_dir, "records")
-    final_dir = storage.join(work_dir, "records_at_end")
     stream = tables.read_table_stream(spark, source, PAGE_SCHEMA, max_files_per_trigger)
-    q = (
-        stream.writeStream.foreachBatch(_process(pages_dir, records_dir))
+    query = (
+        stream.writeStream.foreachBatch(lambda pages, batch: ingest_pages(waiting, records_dir, pages, batch))
         .option("checkpointLocation", storage.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    if end_of_input and storage.has_data_files(spark, pages_dir):
-        seen = spark.read.parquet(pages_dir).drop("batch_id")
-        emitted = _emitted_before(spark, records_dir, 1 << 62)
-        rest = listings.ingest_catalog_listings(seen.join(emitted, "listing_id", "left_anti"))
+    query.awaitTermination()
+    if end_of_input and waiting.last_batch() >= 0:
         # Also without rows: listings that were open after the last run may be complete by now.
-        rest.write.mode("overwrite").partitionBy("kind").parquet(final_dir)
+        rest = listings.ingest_catalog_listings(waiting.read().where("page_no is not null"))
+        rest.write.mode("overwrite").partitionBy("kind").parquet(storage.join(work_dir, "records_at_end"))
     return read_records(spark, work_dir)
 
 

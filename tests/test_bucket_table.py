@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenantkit.operators import changes as ops
 from tenantkit.sources import tables
 from tenantkit.sources.bucket_table import BucketTable
-from tenantkit.streaming import changes
+from tenantkit.streaming import changes, listings
 
 
 def _newest(rows):
@@ -45,3 +45,21 @@ def test_catalog_survives_stops_and_repeated_batches(spark, odd, monkeypatch):
         changes.apply_batch(table, part, number)
     expected = sorted(map(tuple, ops.apply_catalog_changes(snapshot, log).collect()), key=repr)
     assert sorted(map(tuple, changes.current_snapshot(table).collect()), key=repr) == expected
+
+
+def test_listings_survive_stops_and_stray_pages(spark, monkeypatch):
+    # Made-up pages: a listing in three batches, one that is never finished, and a stray page after a listing's end.
+    page = lambda listing, number, record, token: (listing, "connections", number, True, f'{{"value": [{{"id": "{record}"}}], "continuationToken": {token}}}')
+    batches = [[page("a", 1, "a1", "null"), page("b", 0, "b0", '"t"')], [page("a", 0, "a0", '"t"')], [page("a", 2, "stray", "null"), page("a", 0, "a0", '"t"')]]
+    folder = tempfile.mkdtemp(prefix="listings-", dir="/tmp")
+    waiting = listings.waiting_pages(spark, f"{folder}/waiting", buckets=2)
+    for number, rows in enumerate(batches):
+        pages = spark.createDataFrame(rows, listings.PAGE_SCHEMA)
+        with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+            stopped.setattr(BucketTable, "_publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+            listings.ingest_pages(waiting, f"{folder}/records", pages, number)
+        for _ in range(2):
+            listings.ingest_pages(waiting, f"{folder}/records", pages, number)
+    found = listings.read_records(spark, folder).collect()
+    assert sorted((r.listing_id, r.ord, r.record, r.complete) for r in found) == [("a", 0, '{"id":"a0"}', True), ("a", 1, '{"id":"a1"}', True)]
+    assert sorted((r.listing_id, r.page_no) for r in waiting.read().collect()) == [("a", None), ("b", 0)]
