@@ -20,7 +20,7 @@ KEYS = ["branch", "item_path"]
 
 # Parameter definitions, in the order their hits overwrite each other.
 QUOTED_EXPRESSION = r'(?U)expression\s+(\w+)\s*=\s*"([^"]*)"'
-CALL_EXPRESSION = r"(?U)expression\s+(\w+)\s*=\s*(#\w+\([^)]*\))"
+CALL_EXPRESSION = r"(?U)expression\s+(\w+)\s*=\s*(#\w+\s*\([^)]*\))"
 SQL_DATABASE = r'(?U)Sql\.Database\s*\(\s*"([^"]+)"\s*,\s*"([^"]+)"\s*\)'
 
 

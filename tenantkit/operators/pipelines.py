@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tenantkit.functions.shipping import ship_by_value
 from tenantkit.operators.templating import definition_files, fold_per_file, text_result
+from tenantkit.sources.json_documents import STRICT_JSON_OPTIONS, parse_document
 
 PIPELINE_PATH = "pipeline-content.json"
 KEYS = ["branch", "item_path"]
@@ -36,8 +37,6 @@ MASKED_FIELDS = {
 }
 SINK_NAME = ("typeProperties", "sink", "datasetSettings", "linkedService", "name")
 
-STRICT_JSON = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-
 
 def _json_path(parts: tuple[str, ...]) -> str:
     return "$." + ".".join(parts)
@@ -50,7 +49,7 @@ def _text(v: Column, parts: tuple[str, ...]) -> Column:
 def extract_activity_variables(repo_files: DataFrame) -> DataFrame:
     """One row per nested activity of every pipeline with its source and sink settings."""
     files = definition_files(repo_files, PIPELINE_PATH, "DataPipeline").withColumn(
-        "doc", F.from_json(F.col("text"), "variant", STRICT_JSON)
+        "doc", parse_document(F.col("text"))
     )
     acts = files.select(
         *KEYS,
@@ -159,8 +158,8 @@ def mask_activity_variables(repo_files: DataFrame) -> DataFrame:
     """Each pipeline with its nested activities' source and sink settings replaced by placeholders."""
     files = definition_files(repo_files, PIPELINE_PATH, "DataPipeline")
     masked = files.select(*KEYS, "text", pandas_udf(_mask_documents_series, "string")(F.col("text")).alias("new_text"))
-    parsed_old = F.to_json(F.from_json(F.col("text"), "variant", STRICT_JSON))
-    parsed_new = F.to_json(F.from_json(F.col("new_text"), "variant", STRICT_JSON))
+    parsed_old = F.to_json(F.from_json(F.col("text"), "variant", STRICT_JSON_OPTIONS))
+    parsed_new = F.to_json(F.from_json(F.col("new_text"), "variant", STRICT_JSON_OPTIONS))
     return masked.select(
         *KEYS,
         F.col("new_text").alias("content"),
@@ -220,7 +219,7 @@ def fill_activity_variables(masked: DataFrame, values: DataFrame) -> DataFrame:
 
 def _activities_of(text: Column) -> Column:
     """Per nested activity of a pipeline text: (activity name, subactivity name, masked fields), in index order."""
-    doc = F.from_json(text, "variant", STRICT_JSON)
+    doc = parse_document(text)
     acts = F.coalesce(F.try_variant_get(doc, "$.properties.activities", "array<variant>"), F.array().cast("array<variant>"))
 
     def subs(a: Column) -> Column:

@@ -10,6 +10,7 @@ from tenantkit.sources import tables
 from tenantkit.functions.numbering import number_rows
 from tenantkit.functions.text import utf8_or_null
 from tenantkit.sources.file_tree import write_file_tree
+from tenantkit.sources.json_documents import parse_document
 
 
 def export_definitions(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +140,7 @@ def shortcut_requests_from_repository(repo_files: DataFrame, plan: DataFrame) ->
     )
     parsed = files.select(
         "branch", "item_path", "item_id", "target_workspace_id",
-        F.try_variant_get(F.from_json(utf8_or_null(F.col("content")), "variant"), "$", "array<variant>").alias("entries"),
+        F.try_variant_get(parse_document(utf8_or_null(F.col("content"))), "$", "array<variant>").alias("entries"),
     ).where(F.col("entries").isNotNull())
     entries = number_rows(
         parsed.select(

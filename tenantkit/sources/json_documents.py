@@ -27,20 +27,27 @@ LENIENT_JSON_OPTIONS = {
 JSON_FILE_SUFFIXES = (".json", ".pbir", ".pbism")
 
 
-def parse_lenient(text: Column) -> Column:
-    """Parse JSON text with the accepted relaxations into a VARIANT; null when unreadable.
+STRICT_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+def parse_document(text: Column, options: dict[str, str] = STRICT_JSON_OPTIONS) -> Column:
+    """Parse text that is one whole JSON document into a VARIANT; null when it isn't.
 
     The parser stops after the first document. So the text must also be the one
     element of an array and the value of an object, else something follows it.
     """
-    plain = F.regexp_replace(text, "^\ufeff", "")
 
     def parse(before: str, after: str) -> Column:
-        return F.from_json(F.concat(F.lit(before), plain, F.lit(after)), "variant", LENIENT_JSON_OPTIONS)
+        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), "variant", options)
 
     elements = F.try_variant_get(parse("[", "\n]"), "$", "array<variant>")
     alone = (F.size(elements) == 1) & parse('{"v":', "\n}").isNotNull()
-    return F.when(alone, F.from_json(plain, "variant", LENIENT_JSON_OPTIONS))
+    return F.when(alone, F.from_json(text, "variant", options))
+
+
+def parse_lenient(text: Column) -> Column:
+    """``parse_document`` with the relaxations accepted for definition files."""
+    return parse_document(F.regexp_replace(text, "^\ufeff", ""), LENIENT_JSON_OPTIONS)
 
 
 def parse_lenient_bytes(content: Column) -> Column:

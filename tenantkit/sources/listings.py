@@ -32,12 +32,16 @@ def _array_key(kind):
 
 
 def _page_array(body, kind):
-    """The page's record array as JSON text, or null when the body is not an object holding one."""
+    """The page's record array as JSON text, or null when the body is not one whole JSON object holding one."""
     arr = F.lit(None).cast("string")
     keys = {DEFAULT_ARRAY_KEY, *ARRAY_KEYS.values()}
     for key in sorted(keys):
-        arr = F.when(_array_key(kind) == key, F.get_json_object(body, f"$.{key}")).otherwise(arr)
-    is_object = F.coalesce(F.ltrim(body).startswith("{"), F.lit(False))
+        # Text that looks like an array is told from an array by its type.
+        is_array = F.from_json(body, f"`{key}` array<string>")[key].isNotNull()
+        arr = F.when(_array_key(kind) == key, F.when(is_array, F.get_json_object(body, f"$.{key}"))).otherwise(arr)
+    # The parsers stop after the first value, so the body must also fit as an element and as a member.
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    is_object = F.coalesce(F.ltrim(body).startswith("{") & alone, F.lit(False))
     return F.when(is_object & F.json_array_length(arr).isNotNull(), arr)
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tenantkit.operators import metadata, models
+from tenantkit.operators import metadata, models, pipelines, reports
+from tenantkit.sources import listings
 from tenantkit.sources.json_documents import parse_lenient
 
 SAMPLES = [
@@ -28,6 +29,39 @@ def test_json_text_is_one_whole_document(spark, text, readable):
     assert row.ok is readable
 
 
+FILES = "branch string, item_path string, path string, content binary"
+BINDING = '{"datasetReference": {"byConnection": {"connectionString": "host/W;initial catalog=M"}}}'
+ACTIVITY = '{"properties": {"activities": [{"name": "a", "typeProperties": {"activities": [{"name": "b", "typeProperties": {}}]}}]}}'
+
+
+@pytest.mark.parametrize("after, whole", [("", True), (" \n", True), (" trailing", False), ("{}", False), (", 1", False), ("]", False)])
+def test_other_readers_take_whole_documents_only(spark, after, whole):
+    # Made-up files and pages; the text after the document is added on purpose.
+    rows = [("main", "p/R.Report", "definition.pbir", (BINDING + after).encode()), ("main", "p/P.DataPipeline", "pipeline-content.json", (ACTIVITY + after).encode())]
+    files = spark.createDataFrame(rows, FILES)
+    assert reports.parse_report_binding(files).first().binding == ("byConnection" if whole else "invalid")
+    assert reports.rebind_reports_by_path(files).first().status == ("no_model" if whole else "invalid")
+    assert pipelines.extract_activity_variables(files).count() == whole
+    page = spark.createDataFrame([("l", "gateways", 0, True, '{"value": [{"id": 1}]}' + after)], "listing_id string, kind string, page_no int, ok boolean, body string")
+    found = listings.ingest_catalog_listings(page).first()
+    assert (found.record, found.complete) == (('{"id":1}', True) if whole else (None, False))
+
+
+@pytest.mark.parametrize("value, complete", [("[]", True), ('"[1, 2]"', False), ("null", False), ("{}", False)])
+def test_page_value_must_be_an_array(spark, value, complete):
+    page = spark.createDataFrame(
+        [("l", "gateways", 0, True, '{"value": [7], "continuationToken": "t"}'), ("l", "gateways", 1, True, f'{{"value": {value}}}')],
+        "listing_id string, kind string, page_no int, ok boolean, body string",
+    )
+    assert [(r.record, r.complete) for r in listings.ingest_catalog_listings(page).collect()] == [("7", complete)]
+
+
+def test_call_expression_with_blanks(spark):
+    files = spark.createDataFrame([("main", "p/M.SemanticModel", "definition/expressions.tmdl", b"expression Day = #date (2020, 1, 1) meta")], FILES)
+    assert [(r["name"], r["value"]) for r in models.extract_model_parameters(files).collect()] == [("Day", "#date (2020, 1, 1)")]
+    assert models.mask_model_parameters(files).first().content == "expression Day = #{Day}# meta"
+
+
 def test_database_call_with_blanks(spark):
     text = 'expression E = let x = Sql.Database ( "host" , "base" ) in x'
     files = spark.createDataFrame(
