@@ -9,6 +9,7 @@ from tenantkit.functions.encoding import from_base64, is_base64
 from tenantkit.functions.text import utf8_or_null
 from tenantkit.operators import dataflows, pipelines, reports
 from tenantkit.operators.definitions import first_parts
+from tenantkit.sources.json_documents import parse_lenient
 
 
 def destination_lineage(repo_files: DataFrame, artifacts: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def report_bindings(repo_files: DataFrame, item_definitions: DataFrame, artifact
     report_ids = artifacts.where(F.col("type") == "Report").select(F.col("id").alias("item_id")).distinct()
     bound = item_definitions.select("id", F.filter("parts", lambda p: p["path"] == reports.PBIR_PATH).alias("parts")).where("size(parts) > 0")
     parts = stored_parts(bound.dropDuplicates(["id"])).join(report_ids, "item_id")
-    svc = parts.select("item_id", reports._parse(utf8_or_null(F.col("content"))).alias("doc"))
+    svc = parts.select("item_id", parse_lenient(utf8_or_null(F.col("content"))).alias("doc"))
     b, ws, name, mid = reports.parse_binding(F.col("doc"))
     from_service = svc.select(
         F.lit("service").alias("source"),
