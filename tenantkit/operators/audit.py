@@ -151,11 +151,7 @@ def connection_usage(records: DataFrame, item_definitions: DataFrame, artifacts:
         .agg(F.min_by("details", F.struct("listing_id", "ord")).alias("details"))
     )
 
-    ids = artifacts.where("type = 'DataPipeline'").select(F.col("id").alias("item_id"))
-    stored = item_definitions.select("id", F.filter("parts", lambda p: p["path"] == pipelines.PIPELINE_PATH).alias("parts"))
-    files = lineage.stored_parts(stored.where("size(parts) > 0").dropDuplicates(["id"])).join(ids, "item_id", "left_semi")
-    # Each definition is read as a repository file; its branch column carries the item's id.
-    files = files.select(F.col("item_id").alias("branch"), F.lit("stored.DataPipeline").alias("item_path"), "path", "content")
+    files = lineage.stored_files(item_definitions, artifacts, "DataPipeline", pipelines.PIPELINE_PATH)
     activities = pipelines.extract_activity_variables(files).select(
         F.col("source_connection").alias("connection_id"), F.col("branch").alias("item_id"), F.lit("activity").alias("use")
     )

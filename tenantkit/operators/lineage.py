@@ -62,6 +62,17 @@ def stored_parts(item_definitions: DataFrame) -> DataFrame:
     )
 
 
+def stored_files(item_definitions: DataFrame, artifacts: DataFrame, item_type: str, path: str) -> DataFrame:
+    """The stored definition file at ``path`` of every item of a type, shaped like a repository file.
+
+    Its ``branch`` holds the item's id, so that results can be traced to the item.
+    """
+    ids = artifacts.where(F.col("type") == item_type).select(F.col("id").alias("item_id"))
+    stored = item_definitions.select("id", F.filter("parts", lambda p: p["path"] == path).alias("parts"))
+    files = stored_parts(stored.where("size(parts) > 0").dropDuplicates(["id"])).join(ids, "item_id", "left_semi")
+    return files.select(F.col("item_id").alias("branch"), F.lit(f"stored.{item_type}").alias("item_path"), "path", "content")
+
+
 def report_bindings(repo_files: DataFrame, item_definitions: DataFrame, artifacts: DataFrame) -> DataFrame:
     """Report bindings from repository files (key ``<branch>/<item_path>``) and stored report definitions."""
     repo = reports.report_files(repo_files)
@@ -74,12 +85,17 @@ def report_bindings(repo_files: DataFrame, item_definitions: DataFrame, artifact
         name.alias("model_name"),
         mid.alias("model_id"),
     )
+    return from_repo.unionByName(stored_report_bindings(item_definitions, artifacts))
+
+
+def stored_report_bindings(item_definitions: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Report bindings from stored report definitions, the key being the report's id."""
     report_ids = artifacts.where(F.col("type") == "Report").select(F.col("id").alias("item_id")).distinct()
     bound = item_definitions.select("id", F.filter("parts", lambda p: p["path"] == reports.PBIR_PATH).alias("parts")).where("size(parts) > 0")
     parts = stored_parts(bound.dropDuplicates(["id"])).join(report_ids, "item_id")
     svc = parts.select("item_id", parse_lenient(utf8_or_null(F.col("content"))).alias("doc"))
     b, ws, name, mid = reports.parse_binding(F.col("doc"))
-    from_service = svc.select(
+    return svc.select(
         F.lit("service").alias("source"),
         F.col("item_id").alias("report_key"),
         b.alias("binding"),
@@ -87,4 +103,3 @@ def report_bindings(repo_files: DataFrame, item_definitions: DataFrame, artifact
         name.alias("model_name"),
         mid.alias("model_id"),
     )
-    return from_repo.unionByName(from_service)

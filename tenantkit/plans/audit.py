@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantkit.operators import audit, operations
+from tenantkit.operators import audit, impact, operations
 from tenantkit.sources import listings, tables
 
 
@@ -47,6 +47,14 @@ def connection_usage(spark: SparkSession, root: str) -> DataFrame:
     return audit.connection_usage(records, definitions, tables.artifacts(spark, root), tables.shortcuts(spark, root))
 
 
+def failure_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Items that may hold stale data because they or an item upstream failed in their latest run."""
+    runs, definitions = (tables.read_table(spark, root, name) for name in ("run_history", "item_definitions"))
+    return impact.failure_impact(
+        runs, tables.artifacts(spark, root), definitions, tables.shortcuts(spark, root), tables.workspaces(spark, root)
+    )
+
+
 def run_quarantined_roles(spark: SparkSession, root: str, output: str) -> str:
     """Write the invalid role assignments as a table for the access review."""
     quarantined_roles(spark, root).write.mode("overwrite").parquet(output)
