@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -144,6 +144,11 @@ def _flatten_series(texts: pd.Series) -> pd.Series:
     return texts.map(_flatten_one)
 
 
+def leaves_of(record: Column) -> Column:
+    """A record's flattened leaves as an array of (column, value), each name once."""
+    return pandas_udf(_flatten_series, _FLAT)(record)
+
+
 def flatten_records(records: DataFrame) -> DataFrame:
     """Long table (listing_id, ord, column, value) of every record's flattened leaves.
 
@@ -153,7 +158,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
     for clashes, so the walk runs per record in a vectorised Python helper.
     """
     return records.where(F.col("record").isNotNull()).select(
-        "listing_id", "ord", F.explode(pandas_udf(_flatten_series, _FLAT)(F.col("record"))).alias("leaf")
+        "listing_id", "ord", F.explode(leaves_of(F.col("record"))).alias("leaf")
     ).select("listing_id", "ord", "leaf.column", "leaf.value")
 
 
