@@ -9,7 +9,7 @@ with eleven.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantkit.functions.numbering import rank_within_groups
@@ -21,6 +21,7 @@ FAILED = ["Failed", "Undefined"]
 HOUR = 3_600_000_000  # microseconds
 DAY = 24 * HOUR
 IN_PROGRESS = ["Running", "NotStarted"]
+STRETCH_KEYS = ["operation_id", "stretch"]
 
 
 def _decide(checks: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,6 +70,17 @@ def _end_after(ts: Column, gap_micros: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(gap_micros))
 
 
+def _stretch(ts: str, gap_seconds: float) -> Column:
+    """The number of the stretch of time, as long as the gap, that ``ts`` lies in."""
+    return F.floor(F.unix_micros(ts) / int(round(gap_seconds * 1_000_000))).alias("stretch")
+
+
+def _summaries(spans: DataFrame, events: DataFrame) -> DataFrame:
+    """The first and last time of every stretch beside its first eleven checks."""
+    checks = first_checks(events, STRETCH_KEYS).groupBy(*STRETCH_KEYS).agg(F.collect_list(F.struct("seq", "ts", "status")).alias("events"))
+    return spans.join(checks, STRETCH_KEYS).select("operation_id", "first_ts", "last_ts", "events")
+
+
 def check_summaries(status_events: DataFrame, gap_seconds: float = 1800) -> DataFrame:
     """What the events of each operation say in each stretch of time that is as long as the gap.
 
@@ -77,12 +89,16 @@ def check_summaries(status_events: DataFrame, gap_seconds: float = 1800) -> Data
     stretches. Columns: operation_id, first_ts, last_ts, events. Summaries of
     parts of a log merge to those of the whole.
     """
-    stretch = F.floor(F.unix_micros("ts") / int(round(gap_seconds * 1_000_000)))
-    events = status_events.where("ts is not null").select("operation_id", "seq", "ts", "status", stretch.alias("stretch"))
-    keys = ["operation_id", "stretch"]
-    spans = events.groupBy(*keys).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    checks = first_checks(events, keys).groupBy(*keys).agg(F.collect_list(F.struct("seq", "ts", "status")).alias("events"))
-    return spans.join(checks, keys).select("operation_id", "first_ts", "last_ts", "events")
+    events = status_events.where("ts is not null").select("operation_id", "seq", "ts", "status", _stretch("ts", gap_seconds))
+    spans = events.groupBy(*STRETCH_KEYS).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return _summaries(spans, events)
+
+
+def merge_summaries(summaries: DataFrame, gap_seconds: float = 1800) -> DataFrame:
+    """One summary for each operation and stretch from those of several parts of a log."""
+    parts = summaries.withColumn("stretch", _stretch("first_ts", gap_seconds))
+    spans = parts.groupBy(*STRETCH_KEYS).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    return _summaries(spans, parts.select(*STRETCH_KEYS, F.inline("events")))
 
 
 def decide_sessions(summaries: DataFrame, gap_seconds: float = 1800) -> DataFrame:

@@ -10,9 +10,10 @@ import tempfile
 from tenantkit.operators import changes as change_ops
 from tenantkit.operators import operations
 from tenantkit.sources import listings, tables
+from tenantkit.streaming import outcomes
 from tenantkit.streaming.changes import run_catalog_changes_stream
 from tenantkit.streaming.listings import run_listings_stream
-from tenantkit.streaming.outcomes import run_operation_outcomes_stream
+from tenantkit.streaming.outcomes import EVENT_SCHEMA, run_operation_outcomes_stream
 
 
 def _shuffled_files(spark, df, per_file, seed):
@@ -67,6 +68,37 @@ def test_outcome_stream_keeps_late_events_over_several_runs(spark, sf001):
     assert run((1, 3, at(1, 10, 30), "Succeeded"), (2, 1, at(25, 9, 0), "Succeeded")) == [joined, other]
 
 
+def test_outcome_stream_merges_its_tables(spark, sf001, monkeypatch):
+    monkeypatch.setattr(outcomes, "MERGED_TABLES", 2)
+    events = tables.status_events(spark, sf001).where("operation_id % 5 = 0")
+    source = _shuffled_files(spark, events, events.count() // 6, seed=7)
+    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+    streamed = run_operation_outcomes_stream(spark, sf001, work, events_dir=source, max_files_per_trigger=1)
+    assert _rows(streamed) == _rows(operations.session_outcomes(events))
+    batches = outcomes.finished_batches(work)
+    assert batches >= 6 and len(outcomes.summary_tables(work, batches)) == batches.bit_count()
+
+
+def test_changed_outcomes_tell_each_session_once(spark, sf001):
+    source = tempfile.mkdtemp(prefix="events-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+
+    def run(*events):
+        since = outcomes.finished_batches(work)
+        rows = [(op, seq, dt.datetime(2026, 7, 1, hour, minute), status) for op, seq, hour, minute, status in events]
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        run_operation_outcomes_stream(spark, sf001, work, events_dir=source, end_of_input=False)
+        changed = outcomes.changed_outcomes(spark, work, since).collect()
+        return sorted((r.change, r.operation_id, r.session_start.hour, r.session_start.minute, r.outcome) for r in changed)
+
+    assert run((1, 1, 10, 0, "Running"), (2, 1, 10, 20, "Succeeded")) == []
+    assert run((3, 1, 10, 50, "Running")) == [("new", 1, 10, 0, "pending"), ("new", 2, 10, 20, "succeeded")]
+    assert run((1, 2, 10, 10, "Failed"), (2, 0, 10, 15, "Running")) == [
+        ("corrected", 1, 10, 0, "failed"), ("new", 2, 10, 15, "succeeded"), ("withdrawn", 2, 10, 20, None),
+    ]
+    assert run((3, 1, 10, 50, "Running")) == []
+
+
 def test_listing_completed_in_a_later_run_appears_once(spark, sf001):
     source = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
