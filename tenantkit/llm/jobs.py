@@ -39,9 +39,13 @@ def rate_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document among 64."""
-    docs = read_table(spark, root, "documents").select("doc_id")
-    return sharding.assign_shards(docs, ["doc_id"], [f"shard-{k:02d}" for k in range(64)])
+    """Every document's shard among 64, with the size and checksum of its text as read back from that shard."""
+    folder = work_folder(spark, "shards")
+    placed = sharding.assign_shards(read_table(spark, root, "documents"), ["doc_id"], [f"shard-{k:02d}" for k in range(64)])
+    sharding.write_shards(placed, folder)
+    stored = spark.read.schema(placed.schema).parquet(folder)
+    text = F.col("text").cast("binary")
+    return stored.select("doc_id", "slot", "shard", F.octet_length(text).alias("text_bytes"), F.crc32(text).alias("text_crc32"))
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
