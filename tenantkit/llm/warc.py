@@ -146,6 +146,11 @@ def resolve_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     return found.withColumn("refers_to", F.when(F.col("revisit"), F.col("original.page_id"))).drop("original")
 
 
+def _one_task_each(records: DataFrame) -> DataFrame:
+    """``records`` dealt by archive into as many partitions as there are archives; rows of one archive stay together."""
+    return records.repartition(max(1, records.select("path").distinct().count()), "path")
+
+
 def rewrite_archives(resolved: DataFrame, source: str, folder: str) -> DataFrame:
     """Copy the archives to ``folder`` with revisit records for repeated payloads.
 
@@ -170,7 +175,7 @@ def rewrite_archives(resolved: DataFrame, source: str, folder: str) -> DataFrame
         return pd.DataFrame(rows, columns=["path", "offset", "length"])
 
     places = resolved.select("path", "offset", "length", "revisit", F.col("refers_to").cast("string").alias("refers_to"))
-    return stage(places.groupBy("path").applyInPandas(copy, "path string, offset long, length long"), "archives")
+    return stage(_one_task_each(places).groupBy("path").applyInPandas(copy, "path string, offset long, length long"), "archives")
 
 
 def read_archives(records: DataFrame, folder: str) -> DataFrame:
@@ -194,4 +199,4 @@ def read_archives(records: DataFrame, folder: str) -> DataFrame:
             out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
             yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return records.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return _one_task_each(records).mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
