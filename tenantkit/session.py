@@ -6,6 +6,19 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+UNION_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
+
+def keep_unions_whole(spark: SparkSession) -> None:
+    """Make Spark shuffle the rows of a union before it groups them.
+
+    Spark 4.1 leaves that shuffle out if all parts are partitioned alike. But
+    adaptive execution may have merged the partitions of each part differently
+    by then, and a group that lies in two partitions gives two wrong results.
+    """
+    if spark.conf.get(UNION_PARTITIONING, None) != "false":
+        spark.conf.set(UNION_PARTITIONING, "false")
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for trying the library on one machine.

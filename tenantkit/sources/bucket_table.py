@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantkit.session import keep_unions_whole
 from tenantkit.sources import storage
 
 
@@ -25,6 +26,7 @@ class BucketTable:
     """``schema`` is a DDL string; ``keys`` decide the bucket. The number of buckets is fixed by the first update."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], buckets: int = 64) -> None:
+        keep_unions_whole(spark)
         self._spark, self._root, self._schema, self._keys = spark, root.rstrip("/"), schema, list(keys)
         self._files, self._base = storage.file_system(self._root)
         self._new = {"number": 0, "batch": -1, "buckets": buckets, "folders": {}}

@@ -45,30 +45,40 @@ def _page_array(body, kind):
     return F.when(is_object & F.json_array_length(arr).isNotNull(), arr)
 
 
-def _pages(listing_pages: DataFrame) -> DataFrame:
-    pages = listing_pages.dropDuplicates(["listing_id", "page_no"]).select(
-        "listing_id", "kind", "page_no", "ok", "body"
+def _version():
+    return F.xxhash64("kind", "ok", "body").alias("version")
+
+
+def _page_facts(listing_pages: DataFrame) -> DataFrame:
+    """For each page what decides where its listing ends, without its body; of repeated pages one counts."""
+    arr = F.when(F.col("ok") & F.col("body").isNotNull(), _page_array(F.col("body"), F.col("kind")))
+    facts = listing_pages.select(
+        "listing_id",
+        "page_no",
+        F.struct(
+            _version(),
+            "kind",
+            arr.isNotNull().alias("valid"),
+            F.coalesce(F.json_array_length(arr), F.lit(0)).alias("n"),
+            F.get_json_object("body", "$.continuationToken").isNull().alias("tokenless"),
+        ).alias("page"),
     )
-    arr = _page_array(F.col("body"), F.col("kind"))
-    pages = pages.withColumn("arr", F.when(F.col("ok") & F.col("body").isNotNull(), arr))
+    pages = facts.groupBy("listing_id", "page_no").agg(F.min("page").alias("page")).select("listing_id", "page_no", "page.*")
     w = Window.partitionBy("listing_id").orderBy("page_no")
-    return pages.withColumn("pos", F.row_number().over(w) - 1).withColumn(
-        "n", F.coalesce(F.json_array_length("arr"), F.lit(0))
-    )
+    before = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return pages.withColumns({"pos": F.row_number().over(w) - 1, "offset": F.coalesce(before, F.lit(0))})
 
 
 def listing_summary(listing_pages: DataFrame) -> DataFrame:
     """Per listing: its first tokenless page, first failed page, first missing page and last page."""
-    return _summary(_pages(listing_pages))
+    return _summary(_page_facts(listing_pages))
 
 
 def _summary(pages: DataFrame) -> DataFrame:
-    token = F.get_json_object(F.col("body"), "$.continuationToken")
-    valid = F.col("arr").isNotNull()
     return pages.groupBy("listing_id").agg(
         F.first("kind").alias("kind"),
-        F.min(F.when(valid & token.isNull(), F.col("page_no"))).alias("last_page"),
-        F.min(F.when(~valid, F.col("page_no"))).alias("bad_page"),
+        F.min(F.when(F.col("valid") & F.col("tokenless"), F.col("page_no"))).alias("last_page"),
+        F.min(F.when(~F.col("valid"), F.col("page_no"))).alias("bad_page"),
         F.min(F.when(F.col("page_no") != F.col("pos"), F.col("pos"))).alias("gap_page"),
         F.max("page_no").alias("max_page"),
     )
@@ -76,8 +86,7 @@ def _summary(pages: DataFrame) -> DataFrame:
 
 def ingest_catalog_listings(listing_pages: DataFrame) -> DataFrame:
     """One row per record of every listing, numbered across its taken pages."""
-    pages = _pages(listing_pages)
-    w = Window.partitionBy("listing_id").orderBy("page_no")
+    pages = _page_facts(listing_pages)
     summary = _summary(pages)
     stop = F.least(
         F.coalesce(F.col("bad_page"), F.lit(1 << 30)),
@@ -89,18 +98,18 @@ def ingest_catalog_listings(listing_pages: DataFrame) -> DataFrame:
         F.least(F.coalesce(F.col("last_page") + 1, stop), stop).alias("end_page"),
         F.coalesce(F.col("last_page") < stop, F.lit(False)).alias("complete"),
     )
-    taken = pages.join(summary.select("listing_id", "end_page"), "listing_id").where(F.col("page_no") < F.col("end_page"))
-    offsets = taken.withColumn(
-        "offset", F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    records = offsets.select(
+    ends = summary.select("listing_id", "end_page", "complete", F.col("kind").alias("listing_kind"))
+    taken = pages.join(ends, "listing_id").where(F.col("page_no") < F.col("end_page"))
+    page = ["listing_id", "page_no", "version"]
+    bodies = listing_pages.select("listing_id", "page_no", _version(), "kind", "body").dropDuplicates(page)
+    records = bodies.join(taken.select(*page, "offset", "complete", "listing_kind"), page).select(
         "listing_id",
+        F.col("listing_kind").alias("kind"),
         "offset",
-        F.posexplode(F.from_json("arr", ArrayType(StringType()))).alias("i", "record"),
-    ).select("listing_id", (F.col("offset") + F.col("i")).cast("bigint").alias("ord"), "record")
-    taken_records = summary.where(F.col("end_page") > 0).join(records, "listing_id").select(
-        "listing_id", "kind", "ord", "record", "complete"
+        "complete",
+        F.posexplode(F.from_json(_page_array(F.col("body"), F.col("kind")), ArrayType(StringType()))).alias("i", "record"),
     )
+    taken_records = records.select("listing_id", "kind", (F.col("offset") + F.col("i")).cast("bigint").alias("ord"), "record", "complete")
     failed_first = summary.where(F.col("end_page") <= 0).select(
         "listing_id",
         "kind",

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantkit.session import keep_unions_whole
+
 TABLE_NAMES = (
     "workspaces",
     "deleted_workspaces",
@@ -38,6 +40,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one snapshot table as stored."""
+    keep_unions_whole(spark)
     return spark.read.parquet(table_path(root, name))
 
 
