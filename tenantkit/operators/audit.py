@@ -90,6 +90,38 @@ def stale_shortcuts(shortcut_rows: DataFrame, artifacts: DataFrame) -> DataFrame
     )
 
 
+def shortcut_access_gaps(shortcut_rows: DataFrame, artifacts: DataFrame, role_assignments: DataFrame) -> DataFrame:
+    """Principals with a role in a workspace but none in another one that its one-lake shortcuts lead to.
+
+    Shortcuts to missing items don't count, nor do invalid role assignments. A
+    group is a principal like any other, since its members aren't known.
+    Shortcuts are summed up for each pair of workspaces before principals come in.
+    """
+    target = F.struct(F.col("target.oneLake.itemId").alias("id"), F.col("target.oneLake.workspaceId").alias("workspaceId"))
+    leading_out = (F.col("to.workspaceId") != OWN_WORKSPACE) & (F.col("to.workspaceId") != F.col("workspaceId"))
+    links = shortcut_rows.where("target.type = 'OneLake'").select("workspaceId", "lakehouseId", "path", "name", target.alias("to")).where(leading_out)
+    links = links.select("workspaceId", "lakehouseId", "path", "name", F.col("to.id").alias("item_id"), F.col("to.workspaceId").alias("target_workspace_id"))
+    items = artifacts.select(F.col("id").alias("item_id"), F.col("workspaceId").alias("target_workspace_id"))
+    ways = (
+        links.join(items, ["item_id", "target_workspace_id"], "left_semi")
+        .groupBy("workspaceId", "target_workspace_id", "lakehouseId", "path", "name")
+        .agg(F.lit(1).alias("one"))
+        .groupBy("workspaceId", "target_workspace_id", "lakehouseId")
+        .agg(F.count("one").alias("shortcuts"))
+        .groupBy("workspaceId", "target_workspace_id")
+        .agg(F.sum("shortcuts").alias("shortcuts"), F.count("lakehouseId").alias("lakehouses"))
+    )
+    valid = role_assignments.where((F.col("scope") == "Workspace") & (F.size(role_faults()) == 0))
+    access = valid.select(F.col("id").alias("principal_id"), F.col("scopeId").alias("workspaceId")).distinct()
+    there = access.withColumnRenamed("workspaceId", "target_workspace_id")
+    return (
+        access.where("principal_id is not null")
+        .join(ways, "workspaceId")
+        .join(there, ["principal_id", "target_workspace_id"], "left_anti")
+        .select("principal_id", "workspaceId", "target_workspace_id", "shortcuts", "lakehouses")
+    )
+
+
 def quarantined_roles(role_assignments: DataFrame) -> DataFrame:
     """The role assignments that validation rejects, as stored, with the reasons."""
     faults = role_assignments.withColumn("reasons", role_faults()).where(F.size("reasons") > 0)

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenantkit.sources.bucket_table import BucketTable
+
+STORED_PARTITION = "model_id string, ID long, TableID long, Name string, table_name string, RefreshedTime timestamp, ModifiedTime timestamp, refresh long"
+
 
 def model_tables(model_metadata: DataFrame) -> DataFrame:
     return model_metadata.where(F.col("rowset") == "TABLES").select("model_id", "ID", "Name")
@@ -148,14 +152,25 @@ def refresh_partitions(
     )
 
 
+def stored_partitions(spark: SparkSession, path: str, buckets: int = 256) -> BucketTable:
+    """The stored partition table at ``path``; ``refresh`` numbers the refresh that wrote a row."""
+    return BucketTable(spark, path, STORED_PARTITION, ["model_id", "ID"], buckets)
+
+
 def write_refreshed_partitions(refreshed: DataFrame, path: str) -> None:
-    """Rewrite only the refreshed partitions of the stored partition table at ``path``.
+    """Put the refreshed partitions into the stored partition table at ``path``; all others stay as they are.
 
-    The table is stored partitioned by (model_id, ID); with dynamic partition
-    overwrite only the directories of refreshed partitions are replaced.
+    Only the hash buckets that hold refreshed partitions are rewritten.
     """
-    selected = refreshed.where("refreshed").repartition("model_id")
-    selected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_id", "ID").parquet(path)
+    table = stored_partitions(refreshed.sparkSession, path)
+    refresh = table.last_batch() + 1
+    columns = [field.split()[0] for field in STORED_PARTITION.split(", ")]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("model_id", "ID").agg(F.max_by(F.struct(*columns[2:]), "refresh").alias("row")).select("model_id", "ID", "row.*")
+
+    selected = refreshed.where("refreshed").withColumn("refresh", F.lit(refresh).cast("long"))
+    table.update(selected.select(*columns), newest, refresh)
 
 
 def run_model_query(

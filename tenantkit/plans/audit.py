@@ -25,6 +25,11 @@ def stale_shortcuts(spark: SparkSession, root: str) -> DataFrame:
     return audit.stale_shortcuts(tables.shortcuts(spark, root), tables.artifacts(spark, root))
 
 
+def shortcut_access_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Who can open a workspace's lakehouses but not the data behind their shortcuts."""
+    return audit.shortcut_access_gaps(tables.shortcuts(spark, root), tables.artifacts(spark, root), tables.role_assignments(spark, root))
+
+
 def quarantined_roles(spark: SparkSession, root: str) -> DataFrame:
     """Invalid role assignments with their reasons, for an access review."""
     return audit.quarantined_roles(tables.role_assignments(spark, root))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantkit.operators import definitions, deploy, hierarchy
 from tenantkit.sources import file_tree, json_documents, tables
@@ -69,11 +70,16 @@ def pack_definitions(
     return definitions.pack_definitions(tables.repo_files(spark, root), exclude_paths, exclude_patterns)
 
 
+def _payloads(files: DataFrame) -> DataFrame:
+    """Upload parts of the items on branches that deploy; files of other branches aren't packed."""
+    return definitions.pack_definitions(files.where(deploy.branch_suffix(F.col("branch")).isNotNull()))
+
+
 def deploy_repository(spark: SparkSession, root: str) -> DataFrame:
     """Decision, target folder and upload payload of every deployable repository item."""
     files = tables.repo_files(spark, root)
     plan = deploy.plan_deployment(files, tables.workspaces(spark, root), tables.artifacts(spark, root))
-    return deploy.deploy_repository(plan, definitions.pack_definitions(files))
+    return deploy.deploy_repository(plan, _payloads(files))
 
 
 def run_deploy_repository(spark: SparkSession, root: str, output: str) -> dict[str, str]:
@@ -91,7 +97,7 @@ def run_deploy_repository(spark: SparkSession, root: str, output: str) -> dict[s
         "target_workspace_id", "depth", "folder_path"
     ).write.mode("overwrite").parquet(f"{output}/folders")
     plan.where("status <> 'ok'").write.mode("overwrite").parquet(f"{output}/problems")
-    deploy.deploy_repository(plan, definitions.pack_definitions(files)).write.mode("overwrite").parquet(
+    deploy.deploy_repository(plan, _payloads(files)).write.mode("overwrite").parquet(
         f"{output}/payloads"
     )
     return {k: f"{output}/{k}" for k in ("plan", "folders", "problems", "payloads")}

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tenantkit.operators import hierarchy
+from tenantkit.operators import hierarchy, metadata
 from tenantkit.plans import catalog, changes, exports, repository, templates
 from tenantkit.sources import json_documents, tables
 from tenantkit.sources.file_tree import read_file_tree, write_file_tree
@@ -98,29 +98,41 @@ def test_ingest_writes_typed_tables_per_kind(spark, sf001):
     assert domains.where("id IS NULL").count() == 0
 
 
-def test_refresh_rewrites_only_selected_partitions(spark, sf001):
+def test_refresh_rewrites_only_buckets_of_selected_partitions(spark, sf001):
     import datetime as dt
-    import time
-
-    from tenantkit.operators import metadata
 
     mm = tables.model_metadata(spark, sf001)
-    model_ids = [r.model_id for r in mm.select("model_id").distinct().limit(2).collect()]
-    table = tempfile.mkdtemp(prefix="partitions-", dir="/tmp") + "/stored"
-    everything = metadata.refresh_partitions(mm, model_ids, dt.datetime(2026, 12, 1), [])
-    metadata.write_refreshed_partitions(everything, table)
-    before = {r.partition_dir: r.last_modified for r in metadata.scan_stored_dataset(spark, table).collect()}
-    time.sleep(1.1)
-    tables_of_first = mm.where((F.col("rowset") == "TABLES") & (F.col("model_id") == model_ids[0])).limit(1).collect()
-    objects = [(tables_of_first[0].Name, None)] if tables_of_first else []
-    selected = metadata.refresh_partitions(mm, [model_ids[0]], dt.datetime(2027, 1, 1), objects)
-    picked = {f"model_id={r.model_id}/ID={r.ID}" for r in selected.where("refreshed").collect()}
-    metadata.write_refreshed_partitions(selected, table)
-    after = {r.partition_dir: r.last_modified for r in metadata.scan_stored_dataset(spark, table).collect()}
-    assert set(after) == set(before)
-    for directory, modified in after.items():
-        changed = modified != before[directory]
-        assert changed == any(directory.endswith(p) for p in picked), directory
+    model_ids = [r.model_id for r in mm.where("rowset = 'PARTITIONS' and TableID is not null").select("model_id").distinct().orderBy("model_id").limit(2).collect()]
+    path = tempfile.mkdtemp(prefix="partitions-", dir="/tmp") + "/stored"
+
+    def stored():
+        rows = metadata.stored_partitions(spark, path).read().select("*", "_metadata.file_path").collect()
+        assert len({(r.model_id, r.ID) for r in rows}) == len(rows)
+        return {(r.model_id, r.ID): (r.RefreshedTime, r.file_path) for r in rows}
+
+    first, second = dt.datetime(2026, 12, 1), dt.datetime(2026, 1, 1)  # the later refresh may carry an earlier time
+    everything = metadata.refresh_partitions(mm, model_ids, first, [])
+    metadata.write_refreshed_partitions(everything, path)
+    before = stored()
+    assert set(before) == {(r.model_id, r.ID) for r in everything.collect()}
+    assert {time for time, _ in before.values()} == {first}
+
+    one = everything.where("table_name is not null").orderBy("model_id", "ID").first()
+    selected = metadata.refresh_partitions(mm, [one.model_id], second, [(one.table_name, one.Name)])
+    picked = {(r.model_id, r.ID) for r in selected.where("refreshed").collect()}
+    assert picked and len(picked) < len(before)
+    metadata.write_refreshed_partitions(selected, path)
+    after = stored()
+    assert {key: time for key, (time, _) in after.items()} == {key: second if key in picked else first for key in before}
+    rewritten = {file for key, (_, file) in before.items() if key in picked}
+    assert all((after[key][1] != file) == (file in rewritten) for key, (_, file) in before.items())
+
+
+def test_scan_of_a_stored_dataset(spark):
+    path = tempfile.mkdtemp(prefix="dataset-", dir="/tmp") + "/stored"
+    spark.range(10).withColumn("part", F.col("id") % 2).repartition(1).write.partitionBy("part").parquet(path)
+    found = {r.partition_dir.rpartition("/")[2]: (r.files, r.bytes > 0) for r in metadata.scan_stored_dataset(spark, path).collect()}
+    assert found == {"part=0": (1, True), "part=1": (1, True)}
 
 
 def test_tree_writer_keeps_odd_names_and_returns_refused_files(spark):
