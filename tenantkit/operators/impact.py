@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantkit.operators import dataflows, lineage, pipelines, reports
-from tenantkit.session import require_checkpoint_dir
+from tenantkit.sources.staging import stage
 
 MERGE_EVERY = 20  # steps of the search after which its results become one table again
 
@@ -57,20 +57,24 @@ def nearest_sources(sources: DataFrame, links: DataFrame, readers: DataFrame) ->
     time, and a step follows only the items that the last one found. An item's
     nearest sources are those of the items one step before it, so their
     smallest id is enough. Cycles end the search by themselves.
+
+    Links that lead to no reader are dropped first. What a step finds is written
+    to storage, so Spark knows how small it is and sends it to the links instead
+    of shuffling them again.
     """
-    require_checkpoint_dir(sources.sparkSession)
-    links, readers = links.checkpoint(), readers.checkpoint()
-    found = sources.distinct().select("item_id", F.lit(0).alias("hops"), F.col("item_id").alias("source_id")).checkpoint()
+    readers = stage(readers.join(links, "port", "left_semi").distinct(), "readers")
+    links = stage(links.join(readers, "port", "left_semi"), "links")
+    found = stage(sources.distinct().select("item_id", F.lit(0).alias("hops"), F.col("item_id").alias("source_id")), "found")
     reached, hops = found, 0
     while not found.isEmpty():
         hops += 1
-        ports = found.join(links, "item_id").groupBy("port").agg(F.min("source_id").alias("source_id"))
+        ports = stage(found.join(links, "item_id").groupBy("port").agg(F.min("source_id").alias("source_id")), "ports")
         items = ports.join(readers, "port").groupBy("item_id").agg(F.min("source_id").alias("source_id"))
         fresh = items.join(reached.select("item_id"), "item_id", "left_anti")
-        found = fresh.select("item_id", F.lit(hops).alias("hops"), "source_id").checkpoint()
+        found = stage(fresh.select("item_id", F.lit(hops).alias("hops"), "source_id"), "found")
         reached = reached.union(found)
         if hops % MERGE_EVERY == 0:
-            reached = reached.repartition("item_id").checkpoint()
+            reached = stage(reached, "reached")
     return reached
 
 
@@ -83,9 +87,11 @@ def failure_impact(
     the lakehouses with shortcuts to them, from lakehouses and warehouses to the
     models of their name in the workspace, and from models to their reports.
     """
-    items = artifacts.select("id", "workspaceId", "type", "displayName").dropDuplicates(["id"]).withColumnRenamed("id", "item_id")
+    items = artifacts.select(F.col("id").alias("item_id"), "workspaceId", "type", "displayName")
     models = items.where("type = 'SemanticModel'").select(_name_port().alias("port"), "item_id").where("port is not null")
     readers = items.select(F.col("item_id").alias("port"), "item_id").union(models)
-    failed = failed_items(run_history).join(items, "item_id", "left_semi")
-    reached = nearest_sources(failed, data_links(artifacts, item_definitions, shortcuts, workspaces), readers)
-    return reached.join(items, "item_id").select("item_id", "workspaceId", "type", "displayName", "hops", "source_id")
+    failed = items.join(stage(failed_items(run_history), "failed"), "item_id", "left_semi").select("item_id")
+    links = stage(data_links(artifacts, item_definitions, shortcuts, workspaces), "data-links")
+    reached = stage(nearest_sources(failed, links, readers), "reached")
+    # The catalog may list an item several times, always alike.
+    return reached.join(items, "item_id").dropDuplicates(["item_id"]).select("item_id", "workspaceId", "type", "displayName", "hops", "source_id")

@@ -81,3 +81,20 @@ def test_failure_impact_follows_every_kind_of_link(spark):
     assert sorted((r.hops, names[r.item_id], names[r.source_id]) for r in rows) == [
         (0, "flow", "flow"), (0, "pipe", "pipe"), (1, "house", "flow"), (1, "lake", "pipe"), (2, "copy", "pipe"), (3, "model", "pipe"), (4, "report", "pipe"),
     ]
+
+
+def test_a_step_does_not_shuffle_the_links(spark, monkeypatch):
+    plans, stage = [], impact.stage
+
+    def spy(df, label):
+        if label == "ports":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, label)
+
+    monkeypatch.setattr(impact, "stage", spy)
+    links = spark.range(5).selectExpr("concat('n', id) AS item_id", "concat('n', id + 1) AS port")
+    readers = spark.range(1000).selectExpr("concat('n', id) AS port", "concat('n', id) AS item_id")
+    reached = impact.nearest_sources(spark.createDataFrame([("n0",)], "item_id string"), links, readers)
+    assert sorted((r.hops, r.item_id) for r in reached.collect()) == [(n, f"n{n}") for n in range(6)]
+    assert len(plans) == 6
+    assert all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
