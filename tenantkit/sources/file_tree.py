@@ -12,11 +12,11 @@ files are kept, which Spark's ``binaryFile`` source skips.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantkit.functions.paths import segments
@@ -27,18 +27,34 @@ from tenantkit.sources.storage import file_system
 WRITING = ".writing"
 LONGEST_NAME = 255  # bytes of a file or folder name
 LONGEST_PATH = 4095  # bytes of a whole path
+FILES_PER_TASK = 1000  # files that a task reads, or folders that it lists
 _READ_BYTES = 16 << 20  # contents that a task holds before it passes them on
+_LISTED = 10_000  # names that a task holds before it passes them on
 
 
-def _write_rows(root: str, rows: Iterable[Row]) -> None:
-    storage, base = file_system(root)
-    for row in rows:
-        target = f"{base}/{row['location']}"
-        unfinished = f"{base}/{WRITING}/{uuid.uuid4().hex}"
-        with storage.open_output_stream(unfinished) as out:
-            out.write(bytes(row["content"]))
-        storage.create_dir(target.rpartition("/")[0], recursive=True)
-        storage.move(unfinished, target)
+def _spread(files: DataFrame) -> DataFrame:
+    """``files`` dealt to tasks by their number; by their size, Spark would leave most locations to one task."""
+    return files.repartition(files.count() // FILES_PER_TASK + 1, "location")
+
+
+def _write_files(files: DataFrame, root: str) -> None:
+    """Write (location, content) rows."""
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, base = file_system(root)
+        made = None  # files of one folder mostly follow each other
+        for batch in batches:
+            for location, content in zip(batch["location"], batch["content"], strict=True):
+                unfinished, folder = f"{base}/{WRITING}/{uuid.uuid4().hex}", location.rpartition("/")[0]
+                with storage.open_output_stream(unfinished) as out:
+                    out.write(content)
+                if folder != made:
+                    storage.create_dir(f"{base}/{folder}", recursive=True)
+                    made = folder
+                storage.move(unfinished, f"{base}/{location}")
+            yield pd.DataFrame({"written": [len(batch)]})
+
+    files.select("location", "content").mapInPandas(write, "written long").write.format("noop").mode("overwrite").save()
 
 
 def _unwritable(location: Column, root: str) -> Column:
@@ -79,7 +95,7 @@ def write_located_files(files: DataFrame, root: str) -> DataFrame:
         marked = writable.join(clashes.select("location", F.struct("location", "kept_path").alias("clash")), "location", "left").select(*writable.columns, lost.alias("_lost"))
         writable, clashing = marked.where("not _lost").drop("_lost"), marked.where("_lost").drop("_lost", "content")
         refused = refused.unionByName(clashing)
-    writable.select("location", "content").foreachPartition(lambda part: _write_rows(root, part))
+    _write_files(writable, root)
     return refused
 
 
@@ -96,14 +112,17 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage, base = file_system(root)
         for batch in batches:
-            for folder in batch["location"]:
+            found = []
+            for at, folder in enumerate(batch["location"], 1):
                 entries = storage.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-                found = [(e.path[len(base) + 1 :], e.type == fs.FileType.Directory) for e in entries]
-                yield pd.DataFrame([f for f in found if f != (WRITING, True)], columns=["location", "is_folder"])
+                found += [(e.path[len(base) + 1 :], e.type == fs.FileType.Directory) for e in entries]
+                if at == len(batch) or len(found) > _LISTED:
+                    yield pd.DataFrame([f for f in found if f != (WRITING, True)], columns=["location", "is_folder"])
+                    found = []
 
-    folders, files = spark.createDataFrame([("",)], "location string"), []
+    folders, files = spark.range(1).select(F.lit("").alias("location")), []
     while not folders.isEmpty():
-        level = folders.repartition("location").mapInPandas(look, "location string, is_folder boolean").checkpoint()
+        level = _spread(folders).mapInPandas(look, "location string, is_folder boolean").checkpoint()
         files.append(level.where("not is_folder").select("location"))
         folders = level.where("is_folder").select("location")
     out = files[0]
@@ -128,7 +147,7 @@ def read_located_files(files: DataFrame, root: str) -> DataFrame:
                     first, contents, size = at, [], 0
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema)
-    return files.repartition("location").mapInPandas(read, f"{fields}, content binary")
+    return _spread(files).mapInPandas(read, f"{fields}, content binary")
 
 
 def split_location(location: Column, types: list[str]) -> Column:

@@ -6,6 +6,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenantkit.functions.json_layout import layout_json
 from tenantkit.operators.deploy import DEPLOY_TYPE_ORDER
@@ -93,3 +94,13 @@ def test_documents_are_written_in_one_layout(spark, odd, indent):
         text = found[row[:3]]
         assert json.loads(text) == json.loads(row.document)
         assert text == json.dumps(json.loads(text), indent=indent, ensure_ascii=False, separators=None if indent else (",", ":")) or re.search(r"[0-9][eE.]", text)
+
+
+def test_many_small_files_are_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(file_tree, "FILES_PER_TASK", 5)
+    root = tempfile.mkdtemp(prefix="tree-", dir="/tmp")
+    files = spark.range(60).selectExpr("concat('d', id % 20, '/f', id) AS location", "concat('f', id) AS path", "encode(string(id), 'UTF-8') AS content")
+    assert file_tree.write_located_files(files, root).isEmpty()
+    found = file_tree.read_located_files(file_tree.list_files(spark, root), root)
+    assert found.rdd.getNumPartitions() == 13
+    assert {(r.location, bytes(r.content)) for r in found.collect()} == {(f"d{n % 20}/f{n}", str(n).encode()) for n in range(60)}
