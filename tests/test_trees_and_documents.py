@@ -104,3 +104,19 @@ def test_many_small_files_are_read_by_many_tasks(spark, monkeypatch):
     found = file_tree.read_located_files(file_tree.list_files(spark, root), root)
     assert found.rdd.getNumPartitions() == 13
     assert {(r.location, bytes(r.content)) for r in found.collect()} == {(f"d{n % 20}/f{n}", str(n).encode()) for n in range(60)}
+
+
+def test_documents_are_laid_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def lay_out(n):
+        seen.add(1)
+        return f"[{n}]"
+
+    documents = spark.range(30).select(
+        F.lit("main").alias("branch"), F.lit("A.Report").alias("item_path"), F.concat("id", F.lit(".json")).alias("path"),
+        F.lit(True).alias("ok"), F.udf(lay_out, "string")("id").alias("document"),
+    )
+    root = tempfile.mkdtemp(prefix="documents-", dir="/tmp")
+    assert {r.text for r in json_documents.write_json_documents(documents, root).collect()} == {f"[{n}]" for n in range(30)}
+    assert seen.value == 30
